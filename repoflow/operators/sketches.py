@@ -1,0 +1,70 @@
+"""Heavy hitters with mergeable Misra-Gries summaries.
+
+Each Spark task summarises its own rows per group with at most ``counters`` counters (exact
+counts, then every counter lowered by the (counters+1)-th largest one).  Summaries of all tasks
+are added per (group, item) and reduced the same way once more.  The undercount of any item is
+at most n/(counters+1), n being the group's number of occurrences; reporting the counter plus
+half that bound keeps every estimate within n/(2*(counters+1)) of the truth.  Only the
+summaries - at most ``counters`` rows per group and task - are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _summarise(group_col: str, item_col: str, counters: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[tuple, int] = {}
+        totals: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            vc = pdf.groupby([group_col, item_col], sort=False).size()
+            for key, n in vc.items():
+                counts[key] = counts.get(key, 0) + int(n)
+            for g, n in pdf.groupby(group_col, sort=False).size().items():
+                totals[g] = totals.get(g, 0) + int(n)
+        if not counts:
+            return
+        frame = pd.DataFrame([(g, w, n) for (g, w), n in counts.items()],
+                             columns=[group_col, item_col, "c"])
+        out = []
+        for g, part in frame.groupby(group_col, sort=False):
+            values = part.sort_values("c", ascending=False)
+            cut = int(values["c"].iloc[counters]) if len(values) > counters else 0
+            kept = values.head(counters).assign(c=lambda d: d["c"] - cut)
+            kept = kept[kept["c"] > 0]
+            out.append(kept.assign(n=0))
+            out.append(pd.DataFrame({group_col: [g], item_col: [None], "c": [0],
+                                     "n": [totals[g]]}))
+        yield pd.concat(out, ignore_index=True)
+    return run
+
+
+def heavy_hitters(occurrences: DataFrame, group_col: str, item_col: str, counters: int,
+                  k: int) -> DataFrame:
+    """Estimated top ``k`` items per group.  Columns: group, item, approx_frequency."""
+    schema = f"{group_col} string, {item_col} string, c long, n long"
+    partial = occurrences.select(group_col, item_col).mapInPandas(
+        _summarise(group_col, item_col, counters), schema)
+    merged = partial.groupBy(group_col, item_col).agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
+    totals = (merged.where(F.col(item_col).isNull())
+              .select(group_col, F.col("n").alias("total")))
+    items = merged.where(F.col(item_col).isNotNull())
+    by_count = Window.partitionBy(group_col).orderBy(F.desc("c"), F.asc(item_col))
+    ranked = items.withColumn("r", F.row_number().over(by_count))
+    cut = (ranked.where(F.col("r") == counters + 1)
+           .select(group_col, F.col("c").alias("cut")))
+    reduced = (ranked.where(F.col("r") <= k)
+               .join(cut, group_col, "left")
+               .join(totals, group_col, "left")
+               .withColumn("c", F.col("c") - F.coalesce("cut", F.lit(0)))
+               .where(F.col("c") > 0))
+    bound = F.col("total") / F.lit(2.0 * (counters + 1))
+    return reduced.select(group_col, item_col,
+                          (F.col("c") + bound).cast("double").alias("approx_frequency"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repoflow.config import MAX_CONFIGURED_LANGUAGES
+from repoflow.config import MAX_CONFIGURED_LANGUAGES, REPORT_ORDER
 from repoflow.session import use_utc
 
 OBSERVATION_SCHEMA = T.StructType([
@@ -97,7 +97,8 @@ class Language:
 
 @dataclass(frozen=True)
 class LanguageConfig:
-    """The configured (enabled) search feeds, in table order."""
+    """The configured (enabled) search feeds: the dashboard's order (Python, Java, C#) first,
+    then any others by name."""
 
     languages: tuple[Language, ...]
 
@@ -126,7 +127,8 @@ def language_config(languages: DataFrame) -> LanguageConfig:
     rows = enabled.limit(MAX_CONFIGURED_LANGUAGES + 1).collect()
     if len(rows) > MAX_CONFIGURED_LANGUAGES:
         raise ValueError(f"more than {MAX_CONFIGURED_LANGUAGES} enabled languages")
-    ordered = sorted(rows, key=lambda r: r["language"])
+    rank = {name: i for i, name in enumerate(REPORT_ORDER)}
+    ordered = sorted(rows, key=lambda r: (rank.get(r["language"], len(rank)), r["language"]))
     return LanguageConfig(tuple(Language(r["language"], r["display_name"], r["short_code"])
                                 for r in ordered))
 
