@@ -46,10 +46,14 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version}"
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
+def write_version(df: DataFrame, root: str, version: int,
+                  partition_by: list[str] | None = None) -> str:
     """Write ``df`` as version ``version`` of the table at ``root`` (overwriting a retry)."""
     path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -62,12 +66,13 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(version_path(root, version))
 
 
-def write_table_version(df: DataFrame, root: str) -> DataFrame:
+def write_table_version(df: DataFrame, root: str,
+                        partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the next version of the table at ``root`` and return it as read back."""
     spark = df.sparkSession
     current = latest_version(spark, root)
     version = 0 if current is None else current + 1
-    path = write_version(df, root, version)
+    path = write_version(df, root, version, partition_by)
     return spark.read.parquet(path)
 
 
