@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repoflow.config import TOP_WORDS
@@ -30,3 +30,45 @@ def rank_words(frequencies: DataFrame, keys: Sequence[str] = ("language",),
     Columns: keys, rank, word, frequency."""
     ranked = top_k(frequencies, keys, [F.desc("frequency"), F.asc("word")], k)
     return ranked.select(*keys, F.col("rank").cast("int"), "word", "frequency")
+
+
+def word_deltas(history: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Signed word counts per (batch_id, language, word) from state changes: the new row's
+    words are added under its language, a replaced row's words removed under its old one.
+    Columns: batch_id, language, word, d (non-zero)."""
+    added = words_of(history.select("batch_id", "language", "description"),
+                     ["batch_id", "language"]).withColumn("d", F.lit(1))
+    removed = words_of(
+        history.where(F.col("change") == "replace")
+        .select("batch_id", F.col("old_language").alias("language"),
+                F.col("old_description").alias("description")),
+        ["batch_id", "language"]).withColumn("d", F.lit(-1))
+    return (added.unionByName(removed)
+            .where(F.col("language").isin(list(languages)))
+            .groupBy("batch_id", "language", "word").agg(F.sum("d").alias("d"))
+            .where(F.col("d") != 0))
+
+
+def ranked_words_as_of(deltas: DataFrame, last_batch: Column, k: int = TOP_WORDS,
+                       from_batch: Column | None = None) -> DataFrame:
+    """Top k words per language as of every batch from ``from_batch`` (default: each word's
+    first change) to ``last_batch``.
+
+    Counts change only where the state changes, so each (language, word) count is accumulated
+    over its own change batches and held until its next change; the held counts are expanded
+    to the batches they cover and ranked per (batch, language) with a bounded top-k.
+    Columns: batch_id, language, rank, word, frequency.
+    """
+    per_word = Window.partitionBy("language", "word").orderBy("batch_id")
+    steps = (deltas
+             .withColumn("frequency", F.sum("d").over(per_word.rowsBetween(
+                 Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("until", F.coalesce(F.lead("batch_id").over(per_word) - 1, last_batch))
+             .where(F.col("frequency") > 0))
+    begin = F.col("batch_id") if from_batch is None else F.greatest("batch_id", from_batch)
+    if from_batch is not None:
+        steps = steps.where(F.col("until") >= from_batch)
+    spans = steps.select("language", "word", "frequency",
+                         F.explode(F.sequence(begin, "until")).alias("batch_id"))
+    return rank_words(spans, ["batch_id", "language"], k).select(
+        "batch_id", "language", "rank", "word", "frequency")

@@ -124,13 +124,18 @@ def export_feed_lines(spark: SparkSession, folder: str, out: str | None = None)
 
 def dedup_observations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The observation table without redelivered copies, written partitioned by batch_id as a
-    new table version (readers switch to it only once it is complete)."""
+    new table version (readers switch to it only once it is complete).
+
+    Copies share (batch_id, seq), so one range shuffle on those columns both removes them and
+    lays rows out in batch order: each task writes a contiguous run of batches, giving files of
+    even size and few files per batch, however skewed the batches are.
+    """
     obs = Inputs(spark, folder).observations
-    compact = distinct_observations(obs).select(
-        "seq", "batch_id", "arrived_at", "language", "full_name", "pushed_at", "stars",
-        "description")
+    compact = (obs.repartitionByRange("batch_id", "seq")
+               .dropDuplicates(["batch_id", "seq"])
+               .select("seq", "batch_id", "arrived_at", "language", "full_name", "pushed_at",
+                       "stars", "description"))
     root = out or new_output_dir(spark, "observations")
     written = write_table_version(compact, root, partition_by=["batch_id"])
-    return written.select(
-        "seq", F.col("batch_id").cast("bigint"), "arrived_at", "language", "full_name",
-        "pushed_at", "stars", "description")
+    return written.select("seq", F.col("batch_id").cast("bigint"), "arrived_at", "language",
+                          "full_name", "pushed_at", "stars", "description")

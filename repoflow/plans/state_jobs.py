@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repoflow.config import RECENT_REPOS
 from repoflow.operators import metrics, state
-from repoflow.operators.observations import batch_heads
+from repoflow.operators.observations import batch_heads, valid_observations
+from repoflow.operators.ranking import top_k
 from repoflow.plans.common import Inputs
 from repoflow.session import new_output_dir
 from repoflow.sinks.tables import write_table_version
@@ -89,3 +91,24 @@ def merge_state_checkpoint(spark: SparkSession, folder: str, out: str | None = N
                                     batch_heads(inputs.observations))
     root = out or new_output_dir(spark, "repo_state")
     return write_table_version(merged, root)
+
+
+def recently_updated(spark: SparkSession, folder: str, n: int = RECENT_REPOS) -> DataFrame:
+    """Per configured language, the n repositories with the latest push, each repository
+    represented by its latest valid row, as the search feed orders them."""
+    inputs = Inputs(spark, folder)
+    latest = (valid_observations(inputs.observations)
+              .groupBy("full_name")
+              .agg(F.max_by(F.struct("language", "pushed_at", "stars"), "seq").alias("r"))
+              .select("full_name", "r.language", "r.pushed_at", "r.stars")
+              .where(F.col("language").isin(inputs.config.names)))
+    ranked = top_k(latest, ["language"], [F.desc("pushed_at"), F.asc("full_name")], n)
+    return ranked.select("language", F.col("rank").cast("int"), "full_name", "pushed_at", "stars")
+
+
+def approx_repo_counts(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct repositories per feed label over all valid rows (HyperLogLog++,
+    relative standard deviation ``rsd``); a repository seen in two feeds counts in both."""
+    valid = valid_observations(Inputs(spark, folder).observations)
+    return valid.groupBy("language").agg(
+        F.approx_count_distinct("full_name", rsd).cast("double").alias("approx_repos"))

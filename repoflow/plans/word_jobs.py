@@ -55,43 +55,13 @@ def top_words_overall(spark: SparkSession, folder: str, k: int = TOP_WORDS) -> D
         .cast("int").alias("rank"), "word", "frequency")
 
 
-def _word_history(inputs: Inputs) -> DataFrame:
-    """Signed word counts per (batch_id, language, word) from the state changes of each batch:
-    the new row's words are added under its language, the replaced row's words removed."""
-    history = state.state_history(inputs.heads)
-    added = words.words_of(history.select("batch_id", "language", "description"),
-                           ["batch_id", "language"]).withColumn("d", F.lit(1))
-    removed = words.words_of(
-        history.where(F.col("change") == "replace")
-        .select("batch_id", F.col("old_language").alias("language"),
-                F.col("old_description").alias("description")),
-        ["batch_id", "language"]).withColumn("d", F.lit(-1))
-    return (added.unionByName(removed)
-            .where(F.col("language").isin(inputs.config.names))
-            .groupBy("batch_id", "language", "word").agg(F.sum("d").alias("d"))
-            .where(F.col("d") != 0))
-
-
 def top_words_by_batch(spark: SparkSession, folder: str, k: int = TOP_WORDS) -> DataFrame:
-    """The top k words per configured language as published after every batch.
-
-    Word counts change only where the state changes, so the job accumulates signed word
-    deltas per (language, word) and holds each count constant until that word's next change;
-    the counts are then ranked per (batch, language) with a bounded top-k.
-    """
+    """The top k words per configured language as published after every batch, computed from
+    signed word deltas of the state changes rather than by re-ranking the state per batch."""
     inputs = Inputs(spark, folder)
-    deltas = _word_history(inputs)
+    deltas = words.word_deltas(state.state_history(inputs.heads), inputs.config.names)
     last = inputs.observations.agg(F.max("batch_id")).scalar()
-    per_word = Window.partitionBy("language", "word").orderBy("batch_id")
-    steps = (deltas
-             .withColumn("frequency", F.sum("d").over(per_word.rowsBetween(
-                 Window.unboundedPreceding, Window.currentRow)))
-             .withColumn("until", F.coalesce(F.lead("batch_id").over(per_word) - 1, last))
-             .where(F.col("frequency") > 0))
-    spans = steps.select("language", "word", "frequency",
-                         F.explode(F.sequence("batch_id", "until")).alias("batch_id"))
-    return words.rank_words(spans, ["batch_id", "language"], k).select(
-        "batch_id", "language", "rank", "word", "frequency")
+    return words.ranked_words_as_of(deltas, last, k)
 
 
 def active_words_by_batch(spark: SparkSession, folder: str, start: str | datetime = RUN_START,

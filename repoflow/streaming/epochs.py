@@ -1,0 +1,76 @@
+"""Per-epoch outputs and progress records of ``foreachBatch`` jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from repoflow.sinks.tables import complete_versions, read_version, version_path, write_version
+
+
+class EpochStore:
+    """Folders under ``root``: ``<name>/version=<epoch>`` tables and ``progress``.
+
+    Only versions that this store wrote during the current run are ever pruned.
+    """
+
+    def __init__(self, root: str, keep: int = 2):
+        self.root = root.rstrip("/")
+        self.keep = keep
+        self._written: dict[str, list[int]] = {}
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def committed(self, spark: SparkSession) -> list[int]:
+        return complete_versions(spark, self.path("progress"))
+
+    def progress(self, spark: SparkSession, before: int | None = None) -> dict | None:
+        """The latest committed progress record (strictly before epoch ``before``)."""
+        epochs = [e for e in self.committed(spark) if before is None or e < before]
+        if not epochs:
+            return None
+        row = read_version(spark, self.path("progress"), epochs[-1]).first()
+        return row.asDict() if row else None
+
+    def commit(self, spark: SparkSession, epoch: int, record: dict) -> None:
+        """Mark ``epoch`` done; written after every other output of the epoch."""
+        values = {"epoch": int(epoch), **record}
+        frame = spark.createDataFrame([tuple(values.values())], list(values.keys()))
+        write_version(frame.coalesce(1), self.path("progress"), epoch)
+        self._prune(spark, "progress", epoch)
+
+    def write(self, name: str, df: DataFrame, epoch: int, prune: bool = True) -> str:
+        path = write_version(df, self.path(name), epoch)
+        if prune:
+            self._prune(df.sparkSession, name, epoch)
+        return path
+
+    def read(self, spark: SparkSession, name: str, epoch: int) -> DataFrame:
+        return spark.read.parquet(version_path(self.path(name), epoch))
+
+    def read_all(self, spark: SparkSession, name: str, upto: int) -> DataFrame | None:
+        """Union of the per-epoch outputs ``name`` of committed epochs up to ``upto``."""
+        epochs = [e for e in complete_versions(spark, self.path(name)) if e <= upto]
+        if not epochs:
+            return None
+        return spark.read.parquet(*[version_path(self.path(name), e) for e in epochs])
+
+    def _prune(self, spark: SparkSession, name: str, epoch: int) -> None:
+        written = self._written.setdefault(name, [])
+        if epoch not in written:
+            written.append(epoch)
+        while len(written) > self.keep:
+            old = written.pop(0)
+            jvm = spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(version_path(self.path(name), old))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def empty_like(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def max_value(df: DataFrame, column: str):
+    """The largest value of ``column`` (one scalar to the driver)."""
+    return df.agg(F.max(column)).first()[0]

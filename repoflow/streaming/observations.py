@@ -1,0 +1,190 @@
+"""The analytics job on streamed observations.
+
+Each micro-batch holds one or more whole logical batches (``batch_id``) in ascending order.  The
+handler keeps only batches newer than the last one folded in (a re-landed batch changes
+nothing), takes each repository's batch head, merges the heads into the previous state version
+and writes the new version.  Optional outputs are then refreshed from the same inputs:
+
+* ``summary``     - the language summary table, rewritten per epoch;
+* ``top_words``   - the per-language top words table, rewritten per epoch;
+* ``published``   - the snapshot document as of each batch of the epoch and that batch's
+                    activity counts, as (batch_id, kind, document) rows, also handed to a
+                    caller-supplied ``publish(batch_id, kind, document)``;
+* ``active``      - per-batch active repository counts of the epoch's batches;
+* ``running``     - running totals of active counts per configured language.
+
+All of them are exact whatever the number of batches per micro-batch, because the state merge
+is a minimum and the as-of-batch results come from the state change history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from repoflow.config import TOP_WORDS
+from repoflow.functions.payloads import batch_counts_payload
+from repoflow.operators import activity, metrics, state, words
+from repoflow.operators.observations import batch_heads
+from repoflow.operators.snapshot import snapshot_documents
+from repoflow.sources.tables import OBSERVATION_SCHEMA, LanguageConfig
+from repoflow.streaming.epochs import EpochStore, empty_like, max_value
+
+STATE_SCHEMA = ("full_name string, language string, pushed_at timestamp, stars bigint, "
+                "description string, batch_id bigint")
+OUTPUTS = ("summary", "top_words", "published", "active", "running")
+
+Publish = Callable[[int, str, str], None]
+
+
+class RepoStream:
+    """``foreachBatch`` handler that maintains repository state and the chosen outputs."""
+
+    def __init__(self, root: str, config: LanguageConfig, start: str | datetime,
+                 outputs: Iterable[str] = (), k: int = TOP_WORDS, publish: Publish | None = None):
+        unknown = set(outputs) - set(OUTPUTS)
+        if unknown:
+            raise ValueError(f"unknown outputs {sorted(unknown)}")
+        self.store = EpochStore(root)
+        self.config = config
+        self.start = start
+        self.outputs = set(outputs)
+        self.k = k
+        self.publish = publish
+
+    # -- reading results -------------------------------------------------------------------
+    def state(self, spark: SparkSession) -> DataFrame:
+        """The current state table (empty before the first committed epoch)."""
+        done = self.store.progress(spark)
+        if not done or done["state_epoch"] < 0:
+            return empty_like(spark, STATE_SCHEMA)
+        return self.store.read(spark, "state", done["state_epoch"])
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """The current version of a rewritten output (``summary``, ``top_words``,
+        ``running``)."""
+        done = self.store.progress(spark)
+        key = f"{name}_epoch"
+        if not done or done.get(key, -1) < 0:
+            return None
+        return self.store.read(spark, name, done[key])
+
+    def appended(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """All committed rows of an appended output (``published``, ``active``)."""
+        done = self.store.progress(spark)
+        if not done:
+            return None
+        return self.store.read_all(spark, name, done["epoch"])
+
+    # -- the handler -----------------------------------------------------------------------
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        before = self.store.progress(spark, before=epoch) or {}
+        last_batch = before.get("last_batch", -1)
+        record = {name: before.get(name, -1) for name in
+                  ("state_epoch", "summary_epoch", "top_words_epoch", "running_epoch")}
+        fresh = batch.where(F.col("batch_id") > last_batch).persist()
+        try:
+            newest = max_value(fresh, "batch_id")
+            if newest is not None:
+                self._fold(spark, fresh, epoch, record)
+                last_batch = newest
+        finally:
+            fresh.unpersist()
+        self.store.commit(spark, epoch, {"last_batch": int(last_batch), **record})
+
+    def _fold(self, spark: SparkSession, fresh: DataFrame, epoch: int, record: dict) -> None:
+        prev = (self.store.read(spark, "state", record["state_epoch"])
+                if record["state_epoch"] >= 0 else empty_like(spark, STATE_SCHEMA))
+        heads = batch_heads(fresh).select("batch_id", "full_name", "language", "pushed_at",
+                                          "stars", "description")
+        combined = prev.select(*heads.columns).unionByName(heads)
+        self.store.write("state", state.reference_state(combined), epoch)
+        record["state_epoch"] = epoch
+        new_state = self.store.read(spark, "state", epoch)
+        names = self.config.names
+
+        if "summary" in self.outputs:
+            self.store.write("summary", metrics.language_summary(new_state, self.config), epoch)
+            record["summary_epoch"] = epoch
+        if "top_words" in self.outputs:
+            configured = new_state.where(F.col("language").isin(names))
+            ranked = words.rank_words(words.word_frequencies(configured), ["language"], self.k)
+            self.store.write("top_words", ranked, epoch)
+            record["top_words_epoch"] = epoch
+
+        counts = None
+        if self.outputs & {"published", "active", "running"}:
+            counts = activity.active_counts(activity.dedup_recent(
+                activity.recent_rows(fresh, self.start)))
+        if "active" in self.outputs:
+            self.store.write("active", counts, epoch, prune=False)
+        if "running" in self.outputs:
+            self._running(spark, counts, epoch, record)
+        if "published" in self.outputs:
+            self._published(spark, fresh, combined, counts, epoch)
+
+    def _running(self, spark: SparkSession, counts: DataFrame, epoch: int, record: dict) -> None:
+        if record["running_epoch"] >= 0:
+            prev = self.store.read(spark, "running", record["running_epoch"])
+        else:
+            prev = self.config.as_frame(spark).select(
+                "language", F.lit(0).cast("bigint").alias("running_active"))
+        added = (counts.where(F.col("language").isin(self.config.names))
+                 .groupBy("language").agg(F.sum("repo_count").alias("added")))
+        totals = prev.join(added, "language", "left").select(
+            "language", (F.col("running_active") + F.coalesce("added", F.lit(0)))
+            .cast("bigint").alias("running_active"))
+        self.store.write("running", totals, epoch)
+        record["running_epoch"] = epoch
+
+    def _published(self, spark: SparkSession, fresh: DataFrame, combined: DataFrame,
+                   counts: DataFrame, epoch: int) -> None:
+        present = fresh.select("batch_id").distinct()
+        first = fresh.agg(F.min("batch_id")).scalar()
+        last = fresh.agg(F.max("batch_id")).scalar()
+        history = state.state_history(combined)
+        grid = (self.config.as_frame(spark)
+                .select("language", "ordinal",
+                        F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("batch_id")))
+        summary = (metrics.summary_by_batch(history, grid)
+                   .join(present, "batch_id", "left_semi"))
+        ranked = (words.ranked_words_as_of(words.word_deltas(history, self.config.names), last,
+                                           self.k, from_batch=first)
+                  .join(present, "batch_id", "left_semi"))
+        snapshots = snapshot_documents(summary, ranked, ["batch_id"]).select(
+            "batch_id", F.lit("snapshot").alias("kind"), "document")
+        batch_counts = batch_counts_payload(counts).select(
+            "batch_id", F.lit("batch_counts").alias("kind"), F.col("payload").alias("document"))
+        self.store.write("published", snapshots.unionByName(batch_counts), epoch, prune=False)
+        if self.publish is not None:
+            # Bounded: two small documents per batch of this epoch.
+            items = self.store.read(spark, "published", epoch).orderBy("batch_id", "kind")
+            for row in items.toLocalIterator():
+                self.publish(row["batch_id"], row["kind"], row["document"])
+
+
+def read_observation_stream(spark: SparkSession, landing: str,
+                            files_per_trigger: int = 1) -> DataFrame:
+    """Observation files landing under ``landing`` as a stream, oldest file first."""
+    return (spark.readStream.schema(OBSERVATION_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("recursiveFileLookup", "true")
+            .parquet(landing))
+
+
+def start_repo_stream(stream: DataFrame, job: RepoStream, checkpoint: str,
+                      available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Start the job; ``available_now`` drains what has landed and stops, otherwise it runs
+    with a processing-time trigger (60 s batches by default)."""
+    writer = stream.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "60 seconds")
+    return writer.start()

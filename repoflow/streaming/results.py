@@ -1,0 +1,45 @@
+"""The dashboard's latest-results table kept current from a stream of received posts.
+
+Posts may arrive in any order and increments may repeat: the table is the per-(run_id,
+endpoint) maximum by (received_at, post_id) of everything seen, and a maximum is unchanged by
+late older posts and by replays.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from repoflow.operators.dashboard import latest_per_key
+from repoflow.sources.tables import DASHBOARD_POST_SCHEMA
+from repoflow.streaming.epochs import EpochStore
+
+KEYS = ["run_id", "endpoint"]
+
+
+class LatestResults:
+    def __init__(self, root: str):
+        self.store = EpochStore(root)
+
+    def table(self, spark: SparkSession) -> DataFrame | None:
+        done = self.store.progress(spark)
+        if not done or done["table_epoch"] < 0:
+            return None
+        return self.store.read(spark, "latest", done["table_epoch"])
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        before = self.store.progress(spark, before=epoch) or {}
+        table_epoch = before.get("table_epoch", -1)
+        latest = latest_per_key(batch, KEYS)
+        if table_epoch >= 0:
+            prev = self.store.read(spark, "latest", table_epoch)
+            # Stored rows parse by construction; folding them again keeps the maximum.
+            latest = latest_per_key(prev.select(*batch.columns).unionByName(batch), KEYS)
+        self.store.write("latest", latest, epoch)
+        self.store.commit(spark, epoch, {"table_epoch": int(epoch)})
+
+
+def read_post_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+    return (spark.readStream.schema(DASHBOARD_POST_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("recursiveFileLookup", "true").parquet(landing))
