@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Everything that is not an ASCII letter or the plain space is deleted from descriptions.
-NOT_ASCII_LETTER_OR_SPACE = "[^A-Za-z ]"
+# In Java regular expressions (no UNICODE_CHARACTER_CLASS flag) \p{Alpha} is exactly [A-Za-z];
+# this spelling runs several times faster than the explicit ranges on long Unicode text.
+NOT_ASCII_LETTER_OR_SPACE = r"[^\p{Alpha} ]+"
 
 
 def clean_text(col: Column | str) -> Column:

@@ -185,3 +185,29 @@ def state_staleness(profiles: DataFrame) -> DataFrame:
         F.col("latest.stars").alias("latest_stars"),
         (F.col("ref.description") != F.col("latest.description")).alias("description_changed"),
     )
+
+
+POLICIES = ("batch_head_min", "earliest", "first_seen")
+
+
+def state_for_policy(observations: DataFrame, policy: str = "batch_head_min") -> DataFrame:
+    """State under a named merge rule: ``batch_head_min`` (default), ``earliest`` or
+    ``first_seen``.  Columns: full_name, language, pushed_at, stars, description."""
+    if policy == "batch_head_min":
+        out = repo_state(observations)
+    elif policy == "earliest":
+        out = earliest_state(observations)
+    elif policy == "first_seen":
+        out = first_seen_state(observations)
+    else:
+        raise ValueError(f"unknown policy {policy!r}; expected one of {POLICIES}")
+    return out.select(*STATE_COLUMNS)
+
+
+def register_state_view(state_rows: DataFrame, name: str = "results") -> DataFrame:
+    """Expose state to SQL as a temporary view with columns full_name, language,
+    stargazers_count and pushed_at, the shape the dashboard queries were written against."""
+    view = state_rows.select("full_name", "language", F.col("stars").alias("stargazers_count"),
+                             "pushed_at")
+    view.createOrReplaceTempView(name)
+    return view

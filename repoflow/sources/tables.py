@@ -79,13 +79,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` of ``folder`` with its declared schema (no inference)."""
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` of ``folder`` with its declared schema (no inference).
+
+    With ``spread``, a table whose files give fewer input splits than the session has cores
+    (a small file of one row group is read by a single task) is spread round-robin over the
+    cores, so the first stage - parsing, partial aggregation - runs in parallel.  Large tables
+    have far more splits than cores and are read as they are.
+    """
     use_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,8 @@ class RepoStream:
     """``foreachBatch`` handler that maintains repository state and the chosen outputs."""
 
     def __init__(self, root: str, config: LanguageConfig, start: str | datetime,
-                 outputs: Iterable[str] = (), k: int = TOP_WORDS, publish: Publish | None = None):
+                 outputs: Iterable[str] = (), k: int = TOP_WORDS, publish: Publish | None = None,
+                 ready_gate: bool = False, echo: bool = False):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}")
@@ -55,6 +56,10 @@ class RepoStream:
         self.outputs = set(outputs)
         self.k = k
         self.publish = publish
+        # Publish snapshots only once every configured language has a description word.
+        self.ready_gate = ready_gate
+        # Print each epoch's summary and activity counts to the console.
+        self.echo = echo
 
     # -- reading results -------------------------------------------------------------------
     def state(self, spark: SparkSession) -> DataFrame:
@@ -111,6 +116,8 @@ class RepoStream:
         if "summary" in self.outputs:
             self.store.write("summary", metrics.language_summary(new_state, self.config), epoch)
             record["summary_epoch"] = epoch
+            if self.echo:
+                self.store.read(spark, "summary", epoch).show(truncate=False)
         if "top_words" in self.outputs:
             configured = new_state.where(F.col("language").isin(names))
             ranked = words.rank_words(words.word_frequencies(configured), ["language"], self.k)
@@ -123,6 +130,8 @@ class RepoStream:
                 activity.recent_rows(fresh, self.start)))
         if "active" in self.outputs:
             self.store.write("active", counts, epoch, prune=False)
+            if self.echo:
+                self.store.read(spark, "active", epoch).orderBy("batch_id", "language").show()
         if "running" in self.outputs:
             self._running(spark, counts, epoch, record)
         if "published" in self.outputs:
@@ -158,6 +167,11 @@ class RepoStream:
                   .join(present, "batch_id", "left_semi"))
         snapshots = snapshot_documents(summary, ranked, ["batch_id"]).select(
             "batch_id", F.lit("snapshot").alias("kind"), "document")
+        if self.ready_gate:
+            # A language is ready at a batch when one of its state rows has a word there.
+            ready = (ranked.groupBy("batch_id").agg(F.count_distinct("language").alias("n"))
+                     .where(F.col("n") == len(self.config.names)).select("batch_id"))
+            snapshots = snapshots.join(ready, "batch_id", "left_semi")
         batch_counts = batch_counts_payload(counts).select(
             "batch_id", F.lit("batch_counts").alias("kind"), F.col("payload").alias("document"))
         self.store.write("published", snapshots.unionByName(batch_counts), epoch, prune=False)

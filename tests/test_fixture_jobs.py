@@ -125,3 +125,17 @@ def test_relay_lines_follow_feed_order(spark, folder, tmp_path):
     assert sorted(got) == [(1, 1), (2, 1), (3, 2)]
     line = relayed.where("page_id = 1 AND pos = 0").first()["line"]
     assert line == "CSHARP\t:a/one\t:2022-04-11 19:10:05\t:10\t:Realtime C caf Dengine"
+
+
+def test_policy_switch_and_sql_view(spark):
+    from repoflow.operators import state
+    obs = fixtures.observations(spark)
+    for policy, stars in [("batch_head_min", 10), ("earliest", 99), ("first_seen", 10)]:
+        st = state.state_for_policy(obs, policy)
+        assert st.where("full_name = 'a/one'").first()["stars"] == stars
+    with pytest.raises(ValueError):
+        state.state_for_policy(obs, "latest")
+    state.register_state_view(state.repo_state(obs), "results")
+    counts = spark.sql("SELECT language, count(DISTINCT full_name) AS n FROM results "
+                       "GROUP BY language ORDER BY language").collect()
+    assert [(r["language"], r["n"]) for r in counts] == [("CSHARP", 2), ("JAVA", 2), ("PYTHON", 3)]

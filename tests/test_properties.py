@@ -93,3 +93,11 @@ def test_heavy_hitters_stay_within_bound(spark):
         n = total if r["language"] == "L" else 5
         assert abs(r["approx_frequency"] - exact[(r["language"], r["word"])]) <= n / (2 * 21) + 1e-9
     assert {r["word"] for r in est if r["language"] == "L"} >= {"w1", "w2", "w3"}
+
+
+def test_cleaning_keeps_exactly_ascii_letters_and_space(spark):
+    # Made-up text covering letters outside ASCII, digits, symbols and control characters.
+    sample = "Ab cd\tÉé ß Ωω Жж 数据 🙂 x1_2-y z\r\nQ~[`]{|}@"
+    got = spark.createDataFrame([(sample,)], "d string").select(clean_text("d")).first()[0]
+    assert got == "".join(ch for ch in sample if ch == " " or ("a" <= ch.lower() <= "z" and ch.isascii()))
+    assert got.startswith("Ab cd ") and got.endswith("Q")

@@ -99,3 +99,16 @@ def test_latest_results_ignore_late_posts(spark, tmp_path):
     job = results.LatestResults(root)
     run(results.read_post_stream(spark, landing), job, checkpoint)
     assert [r["post_id"] for r in job.table(spark).collect()] == [2]
+
+
+def test_ready_gate_holds_snapshots_until_every_language_has_words(spark, tmp_path):
+    obs = fixtures.observations(spark).where("seq <> 4")  # no CSHARP row before batch 1
+    config = language_config(fixtures.languages(spark))
+    landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
+    for b in range(3):
+        land(obs.where(f"batch_id = {b}"), landing, f"b{b}")
+    job = observations.RepoStream(root, config, fixtures.START, ["published"], ready_gate=True)
+    run(observations.read_observation_stream(spark, landing), job, checkpoint)
+    kinds = sorted((r["batch_id"], r["kind"]) for r in job.appended(spark, "published").collect())
+    assert kinds == [(0, "batch_counts"), (1, "batch_counts"), (1, "snapshot"),
+                     (2, "batch_counts"), (2, "snapshot")]
