@@ -12,7 +12,7 @@ from repoflow.operators.observations import distinct_observations, valid_observa
 from repoflow.plans.common import Inputs
 from repoflow.session import new_output_dir
 from repoflow.sinks.tables import write_table, write_table_version
-from repoflow.sinks.text import write_text
+from repoflow.sinks.text import write_text_and_table
 from repoflow.sources import lines as wire
 from repoflow.sources import pages as search
 
@@ -75,7 +75,8 @@ def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def relay_pages_as_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Render each poll's responses as the wire lines a poller sends (a page's first bad item
-    ends that page), numbered per poll, and write them as text ordered by poll and line."""
+    ends that page), numbered per poll.  The lines are stored under ``out/table`` and written
+    as text under ``out/text``, ordered by poll and line within each file."""
     accepted = search.accepted_items(search.page_items(_pages(spark, folder)), truncate_page=True)
     order = Window.partitionBy("poll_id").orderBy(feed_rank(), "language", "page_id", "pos")
     relayed = accepted.select(
@@ -83,9 +84,8 @@ def relay_pages_as_lines(spark: SparkSession, folder: str, out: str | None = Non
         "page_id", "pos",
         wire.encode_line(F.col("language"), F.col("full_name"), F.col("pushed_at"),
                          F.col("stars"), F.col("description")).alias("line"))
-    write_text(relayed.sortWithinPartitions("poll_id", "line_in_poll"),
-               out or new_output_dir(spark, "relay_lines"), single_file=False)
-    return relayed
+    return write_text_and_table(relayed, out or new_output_dir(spark, "relay_lines"),
+                                order_by=["poll_id", "line_in_poll"])
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,13 +113,13 @@ def ingest_feed_lines(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def export_feed_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Valid observations (one per seq) as wire lines, written as text files."""
+    """Valid observations (one per seq) as wire lines: stored under ``out/table`` and written
+    as text files under ``out/text``."""
     obs = distinct_observations(valid_observations(Inputs(spark, folder).observations))
     exported = obs.select("seq", wire.encode_line(F.col("language"), F.col("full_name"),
                                                   F.col("pushed_at"), F.col("stars"),
                                                   F.col("description")).alias("line"))
-    write_text(exported, out or new_output_dir(spark, "feed_lines"), single_file=False)
-    return exported
+    return write_text_and_table(exported, out or new_output_dir(spark, "feed_lines"))
 
 
 def dedup_observations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

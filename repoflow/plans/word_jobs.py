@@ -16,7 +16,7 @@ from repoflow.operators.snapshot import ranked_lists, snapshot_documents
 from repoflow.operators.sketches import heavy_hitters
 from repoflow.plans.common import RUN_START, Inputs
 from repoflow.session import new_output_dir
-from repoflow.sinks.text import write_text
+from repoflow.sinks.text import write_text_and_table
 
 
 def clean_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,11 +156,11 @@ def run_report_lines(inputs: Inputs, start, k: int) -> DataFrame:
 
 def run_report(spark: SparkSession, folder: str, start: str | datetime = RUN_START,
                k: int = TOP_WORDS, out: str | None = None) -> DataFrame:
-    """The plain-text run report, written as one text file under ``out`` and returned as
-    (line_no, line)."""
+    """The plain-text run report, written as one text file under ``out/text`` (and as a table
+    under ``out/table``) and returned as (line_no, line)."""
     lines = run_report_lines(Inputs(spark, folder), start, k)
-    write_text(lines, out or new_output_dir(spark, "run_report"), order_by="line_no")
-    return lines
+    return write_text_and_table(lines, out or new_output_dir(spark, "run_report"),
+                                order_by=["line_no"], single_file=True)
 
 
 def approx_top_words(spark: SparkSession, folder: str, k: int = TOP_WORDS,

@@ -16,3 +16,18 @@ def write_text(lines: DataFrame, path: str, column: str = "line", order_by: str
         out = out.sortWithinPartitions(order_by)
     out.select(column).write.mode("overwrite").text(path)
     return path
+
+
+def write_text_and_table(lines: DataFrame, root: str, column: str = "line",
+                         order_by: list[str] | None = None, single_file: bool = False) -> DataFrame:
+    """Compute ``lines`` once: store them as a Parquet table under ``root/table`` (keeping their
+    key columns), write the text files under ``root/text`` from that table, and return the
+    table as read back."""
+    spark = lines.sparkSession
+    lines.write.mode("overwrite").parquet(f"{root}/table")
+    stored = spark.read.parquet(f"{root}/table")
+    out = stored.coalesce(1) if single_file else stored
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
+    out.select(column).write.mode("overwrite").text(f"{root}/text")
+    return stored

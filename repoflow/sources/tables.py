@@ -145,4 +145,4 @@ def language_config(languages: DataFrame) -> LanguageConfig:
 
 
 def read_language_config(spark: SparkSession, folder: str) -> LanguageConfig:
-    return language_config(read_table(spark, folder, "search_languages"))
+    return language_config(read_table(spark, folder, "search_languages", spread=False))

@@ -91,7 +91,7 @@ def test_run_report(spark, folder, tmp_path):
         "Python:(data,3),(for,2),(A,1),(tool,1)",
         "Java:(for,3),(Java,1),(a,1),(fun,1),(tool,1)",
         "CSharp:(game,2),(A,1),(C,1)"]
-    written = [p.read_text() for p in (tmp_path / "report").glob("part-*")]
+    written = [p.read_text() for p in (tmp_path / "report" / "text").glob("part-*")]
     assert "".join(written).splitlines() == text
 
 
