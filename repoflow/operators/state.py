@@ -23,7 +23,7 @@ STATE_COLUMNS = ("full_name", "language", "pushed_at", "stars", "description")
 ORDER_FIELDS = ("pushed_at", "language", "stars", "description")
 
 
-def reference_state(heads: DataFrame) -> DataFrame:
+def fold_batch_heads(heads: DataFrame) -> DataFrame:
     """Fold per-batch heads into one row per repository: the smallest head tuple wins; among
     equal tuples the smallest batch.  Columns: full_name, language, pushed_at, stars,
     description, batch_id."""
@@ -35,7 +35,7 @@ def reference_state(heads: DataFrame) -> DataFrame:
 
 def repo_state(observations: DataFrame) -> DataFrame:
     """State under the default rule (batch heads, smallest tuple)."""
-    return reference_state(batch_heads(observations))
+    return fold_batch_heads(batch_heads(observations))
 
 
 def earliest_state(observations: DataFrame) -> DataFrame:

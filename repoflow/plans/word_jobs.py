@@ -27,7 +27,7 @@ def clean_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _state(inputs: Inputs) -> DataFrame:
-    return state.reference_state(inputs.heads)
+    return state.fold_batch_heads(inputs.heads)
 
 
 def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:

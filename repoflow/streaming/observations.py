@@ -108,7 +108,7 @@ class RepoStream:
         heads = batch_heads(fresh).select("batch_id", "full_name", "language", "pushed_at",
                                           "stars", "description")
         combined = prev.select(*heads.columns).unionByName(heads)
-        self.store.write("state", state.reference_state(combined), epoch)
+        self.store.write("state", state.fold_batch_heads(combined), epoch)
         record["state_epoch"] = epoch
         new_state = self.store.read(spark, "state", epoch)
         names = self.config.names

@@ -17,7 +17,7 @@ def rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_reference_state_keeps_smallest_batch_head(spark, folder):
+def test_fold_batch_heads_keeps_smallest_batch_head(spark, folder):
     st = state_jobs.repo_state(spark, folder)
     got = {r["full_name"]: (r["language"], r["stars"], r["batch_id"]) for r in st.collect()}
     # seq 1 (not the older seq 2) is a/one's head in batch 0; seq 6 replaces seq 3 (fewer
