@@ -48,19 +48,20 @@ def signed_state_deltas(history: DataFrame) -> DataFrame:
     return new.unionByName(old)
 
 
-def summary_by_batch(history: DataFrame, grid: DataFrame) -> DataFrame:
-    """Repository count and mean stars of the state as of each batch, per configured language.
+def state_deltas_by_batch(history: DataFrame) -> DataFrame:
+    """Signed count and star changes per (batch_id, language) of a change history.
+    Columns: batch_id, language, d_count, d_stars."""
+    return (signed_state_deltas(history)
+            .groupBy("batch_id", "language")
+            .agg(F.sum("d_count").alias("d_count"), F.sum("d_stars").alias("d_stars")))
 
-    Built from the change history instead of re-folding the state for every batch: the changes
-    of a batch are summed per language, joined onto the (batch, language) grid and accumulated
-    with a running window.  Columns: batch_id, language, repo_count, avg_stars.
-    """
-    per_batch = (signed_state_deltas(history)
-                 .groupBy("batch_id", "language")
-                 .agg(F.sum("d_count").alias("d_count"), F.sum("d_stars").alias("d_stars")))
+
+def accumulate_summary(deltas: DataFrame, grid: DataFrame) -> DataFrame:
+    """Running repository count and mean stars per language over the (batch_id, language) grid
+    from per-batch signed deltas.  Columns: batch_id, language, repo_count, avg_stars."""
     running = Window.partitionBy("language").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    acc = (grid.join(per_batch, ["batch_id", "language"], "left")
+    acc = (grid.join(deltas, ["batch_id", "language"], "left")
            .withColumn("repo_count", F.coalesce(F.sum("d_count").over(running), F.lit(0)))
            .withColumn("star_sum", F.sum("d_stars").over(running)))
     return acc.select(
@@ -69,6 +70,16 @@ def summary_by_batch(history: DataFrame, grid: DataFrame) -> DataFrame:
         .cast("double").alias("avg_stars"))
 
 
+def summary_by_batch(history: DataFrame, grid: DataFrame) -> DataFrame:
+    """Repository count and mean stars of the state as of each batch, per configured language.
+
+    Built from the change history instead of re-folding the state for every batch: the changes
+    of a batch are summed per language, joined onto the (batch, language) grid and accumulated
+    with a running window.  Columns: batch_id, language, repo_count, avg_stars.
+    """
+    return accumulate_summary(state_deltas_by_batch(history), grid)
+
+
 def new_repos_per_batch(history: DataFrame) -> DataFrame:
     """Repositories entering state per batch and language, with a running total per language.
     Columns: batch_id, language, new_repos, cum_repos."""

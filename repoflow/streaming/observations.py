@@ -32,21 +32,34 @@ from repoflow.operators import activity, metrics, state, words
 from repoflow.operators.observations import batch_heads
 from repoflow.operators.snapshot import snapshot_documents
 from repoflow.sources.tables import OBSERVATION_SCHEMA, LanguageConfig
+from repoflow.sinks.tables import complete_versions, version_path
 from repoflow.streaming.epochs import EpochStore, empty_like, max_value
 
 STATE_SCHEMA = ("full_name string, language string, pushed_at timestamp, stars bigint, "
                 "description string, batch_id bigint")
+TOTALS_SCHEMA = "language string, repo_count bigint, star_sum bigint"
+WORD_COUNT_SCHEMA = "language string, word string, n bigint"
+STATE_COLUMNS = ["batch_id", "full_name", "language", "pushed_at", "stars", "description"]
 OUTPUTS = ("summary", "top_words", "published", "active", "running")
+EPOCH_KEYS = ("base_epoch", "totals_epoch", "words_epoch", "top_words_epoch", "running_epoch")
 
 Publish = Callable[[int, str, str], None]
 
 
 class RepoStream:
-    """``foreachBatch`` handler that maintains repository state and the chosen outputs."""
+    """``foreachBatch`` handler that maintains repository state and the chosen outputs.
+
+    State is stored as a compacted base version plus, per epoch, only the rows that changed
+    (``changes/version=<epoch>``).  A state row only ever moves to a smaller tuple, so the
+    current row of a key is the minimum over the base and all later change rows.  Per epoch the
+    job reads the current rows of just the keys in the increment (a semi-join against the
+    stored rows), writes the changed rows, and updates per-language totals and word counts from
+    signed deltas; every ``compact_every`` epochs the base is rewritten.
+    """
 
     def __init__(self, root: str, config: LanguageConfig, start: str | datetime,
                  outputs: Iterable[str] = (), k: int = TOP_WORDS, publish: Publish | None = None,
-                 ready_gate: bool = False, echo: bool = False):
+                 ready_gate: bool = False, echo: bool = False, compact_every: int = 10):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}")
@@ -60,20 +73,39 @@ class RepoStream:
         self.ready_gate = ready_gate
         # Print each epoch's summary and activity counts to the console.
         self.echo = echo
+        self.compact_every = compact_every
 
     # -- reading results -------------------------------------------------------------------
+    def _stored_state(self, spark: SparkSession, base_epoch: int, upto: int) -> DataFrame | None:
+        """Base version and change rows of epochs in (base_epoch, upto], unfolded."""
+        parts = []
+        if base_epoch >= 0:
+            parts.append(self.store.read(spark, "state", base_epoch))
+        deltas = [v for v in complete_versions(spark, self.store.path("changes"))
+                  if base_epoch < v <= upto]
+        if deltas:
+            parts.append(spark.read.parquet(
+                *[version_path(self.store.path("changes"), v) for v in deltas]))
+        if not parts:
+            return None
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        return rows.select(*STATE_COLUMNS)
+
     def state(self, spark: SparkSession) -> DataFrame:
         """The current state table (empty before the first committed epoch)."""
         done = self.store.progress(spark)
-        if not done or done["state_epoch"] < 0:
+        stored = self._stored_state(spark, done["base_epoch"], done["epoch"]) if done else None
+        if stored is None:
             return empty_like(spark, STATE_SCHEMA)
-        return self.store.read(spark, "state", done["state_epoch"])
+        return state.fold_batch_heads(stored)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame | None:
         """The current version of a rewritten output (``summary``, ``top_words``,
         ``running``)."""
         done = self.store.progress(spark)
-        key = f"{name}_epoch"
+        key = {"summary": "totals_epoch"}.get(name, f"{name}_epoch")
         if not done or done.get(key, -1) < 0:
             return None
         return self.store.read(spark, name, done[key])
@@ -89,45 +121,58 @@ class RepoStream:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         before = self.store.progress(spark, before=epoch) or {}
-        last_batch = before.get("last_batch", -1)
-        record = {name: before.get(name, -1) for name in
-                  ("state_epoch", "summary_epoch", "top_words_epoch", "running_epoch")}
-        fresh = batch.where(F.col("batch_id") > last_batch).persist()
+        record = {name: before.get(name, -1) for name in EPOCH_KEYS}
+        record["last_batch"] = before.get("last_batch", -1)
+        fresh = batch.where(F.col("batch_id") > record["last_batch"]).persist()
         try:
             newest = max_value(fresh, "batch_id")
             if newest is not None:
                 self._fold(spark, fresh, epoch, record)
-                last_batch = newest
+                record["last_batch"] = int(newest)
         finally:
             fresh.unpersist()
-        self.store.commit(spark, epoch, {"last_batch": int(last_batch), **record})
+        self.store.commit(spark, epoch, record)
 
     def _fold(self, spark: SparkSession, fresh: DataFrame, epoch: int, record: dict) -> None:
-        prev = (self.store.read(spark, "state", record["state_epoch"])
-                if record["state_epoch"] >= 0 else empty_like(spark, STATE_SCHEMA))
-        heads = batch_heads(fresh).select("batch_id", "full_name", "language", "pushed_at",
-                                          "stars", "description")
-        combined = prev.select(*heads.columns).unionByName(heads)
-        self.store.write("state", state.fold_batch_heads(combined), epoch)
-        record["state_epoch"] = epoch
-        new_state = self.store.read(spark, "state", epoch)
-        names = self.config.names
+        heads = batch_heads(fresh).select(*STATE_COLUMNS)
+        stored = self._stored_state(spark, record["base_epoch"], epoch - 1)
+        if stored is None:
+            prior = empty_like(spark, STATE_SCHEMA).select(*STATE_COLUMNS)
+        else:
+            keys = heads.select("full_name").distinct()
+            prior = state.fold_batch_heads(stored.join(keys, "full_name", "left_semi")).select(
+                *STATE_COLUMNS)
+        # Stored rows all precede this increment's batches, so the history over both lists
+        # exactly the changes this increment makes.
+        changes = (state.state_history(prior.unionByName(heads))
+                   .where(F.col("batch_id") > record["last_batch"])).persist()
+        try:
+            self._apply(spark, fresh, changes, epoch, record)
+        finally:
+            changes.unpersist()
 
-        if "summary" in self.outputs:
-            self.store.write("summary", metrics.language_summary(new_state, self.config), epoch)
-            record["summary_epoch"] = epoch
-            if self.echo:
-                self.store.read(spark, "summary", epoch).show(truncate=False)
-        if "top_words" in self.outputs:
-            configured = new_state.where(F.col("language").isin(names))
-            ranked = words.rank_words(words.word_frequencies(configured), ["language"], self.k)
-            self.store.write("top_words", ranked, epoch)
-            record["top_words_epoch"] = epoch
+    def _apply(self, spark: SparkSession, fresh: DataFrame, changes: DataFrame, epoch: int,
+               record: dict) -> None:
+        changed = changes.groupBy("full_name").agg(F.min(F.struct(
+            *state.ORDER_FIELDS, "batch_id")).alias("s"))
+        self.store.write("changes", changed.select(
+            "s.batch_id", "full_name", "s.language", "s.pushed_at", "s.stars", "s.description"),
+            epoch, prune=False)
+        deltas_written = [v for v in complete_versions(spark, self.store.path("changes"))
+                          if v > record["base_epoch"]]
+        if len(deltas_written) >= self.compact_every:
+            base = state.fold_batch_heads(self._stored_state(spark, record["base_epoch"], epoch))
+            self.store.write("state", base, epoch)
+            record["base_epoch"] = epoch
 
         counts = None
         if self.outputs & {"published", "active", "running"}:
             counts = activity.active_counts(activity.dedup_recent(
                 activity.recent_rows(fresh, self.start)))
+        if self.outputs & {"summary", "published"}:
+            self._totals(spark, changes, epoch, record)
+        if self.outputs & {"top_words", "published"}:
+            self._word_counts(spark, changes, epoch, record)
         if "active" in self.outputs:
             self.store.write("active", counts, epoch, prune=False)
             if self.echo:
@@ -135,7 +180,54 @@ class RepoStream:
         if "running" in self.outputs:
             self._running(spark, counts, epoch, record)
         if "published" in self.outputs:
-            self._published(spark, fresh, combined, counts, epoch)
+            self._published(spark, fresh, changes, counts, epoch, record)
+
+    def _previous(self, spark: SparkSession, name: str, version: int, schema: str) -> DataFrame:
+        return self.store.read(spark, name, version) if version >= 0 else empty_like(spark, schema)
+
+    def _totals(self, spark: SparkSession, changes: DataFrame, epoch: int, record: dict) -> None:
+        """Per configured language: repositories and star sum, updated by signed deltas."""
+        prev = self._previous(spark, "totals", record["totals_epoch"], TOTALS_SCHEMA)
+        delta = (metrics.signed_state_deltas(changes)
+                 .where(F.col("language").isin(self.config.names))
+                 .groupBy("language").agg(F.sum("d_count").alias("d_count"),
+                                          F.sum("d_stars").alias("d_stars")))
+        totals = (self.config.as_frame(spark).select("language")
+                  .join(prev, "language", "left").join(delta, "language", "left")
+                  .select("language",
+                          (F.coalesce("repo_count", F.lit(0)) + F.coalesce("d_count", F.lit(0)))
+                          .cast("bigint").alias("repo_count"),
+                          (F.coalesce("star_sum", F.lit(0)) + F.coalesce("d_stars", F.lit(0)))
+                          .cast("bigint").alias("star_sum")))
+        self.store.write("totals", totals, epoch)
+        record["totals_epoch"] = epoch
+        if "summary" in self.outputs:
+            stored = self.store.read(spark, "totals", epoch)
+            summary = stored.select(
+                "language", "repo_count",
+                F.when(F.col("repo_count") > 0, F.col("star_sum") / F.col("repo_count"))
+                .cast("double").alias("avg_stars"))
+            self.store.write("summary", summary, epoch)
+            if self.echo:
+                self.store.read(spark, "summary", epoch).show(truncate=False)
+
+    def _word_counts(self, spark: SparkSession, changes: DataFrame, epoch: int,
+                     record: dict) -> None:
+        """Per (configured language, word): occurrences over the state, from word deltas."""
+        prev = self._previous(spark, "word_counts", record["words_epoch"], WORD_COUNT_SCHEMA)
+        delta = (words.word_deltas(changes, self.config.names)
+                 .groupBy("language", "word").agg(F.sum("d").alias("d")))
+        counts = (prev.join(delta, ["language", "word"], "full")
+                  .select("language", "word",
+                          (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0)))
+                          .cast("bigint").alias("n"))
+                  .where(F.col("n") > 0))
+        self.store.write("word_counts", counts, epoch)
+        record["words_epoch"] = epoch
+        if "top_words" in self.outputs:
+            stored = self.store.read(spark, "word_counts", epoch).withColumnRenamed("n", "frequency")
+            self.store.write("top_words", words.rank_words(stored, ["language"], self.k), epoch)
+            record["top_words_epoch"] = epoch
 
     def _running(self, spark: SparkSession, counts: DataFrame, epoch: int, record: dict) -> None:
         if record["running_epoch"] >= 0:
@@ -151,26 +243,42 @@ class RepoStream:
         self.store.write("running", totals, epoch)
         record["running_epoch"] = epoch
 
-    def _published(self, spark: SparkSession, fresh: DataFrame, combined: DataFrame,
-                   counts: DataFrame, epoch: int) -> None:
+    def _published(self, spark: SparkSession, fresh: DataFrame, changes: DataFrame,
+                   counts: DataFrame, epoch: int, record: dict) -> None:
+        """The snapshot as of every batch of the increment and that batch's counts.
+
+        The totals and word counts before the increment enter as one delta at the last folded
+        batch; the increment's changes follow, so as-of values only span this increment.
+        """
+        before = record["last_batch"]
         present = fresh.select("batch_id").distinct()
-        first = fresh.agg(F.min("batch_id")).scalar()
         last = fresh.agg(F.max("batch_id")).scalar()
-        history = state.state_history(combined)
+        names = self.config.names
+        prev_totals = self._previous(spark, "totals", self._prior(spark, epoch, "totals_epoch"),
+                                     TOTALS_SCHEMA)
+        baseline = prev_totals.select(F.lit(before).cast("bigint").alias("batch_id"), "language",
+                                      F.col("repo_count").alias("d_count"),
+                                      F.col("star_sum").alias("d_stars"))
+        deltas = baseline.unionByName(metrics.state_deltas_by_batch(changes))
         grid = (self.config.as_frame(spark)
-                .select("language", "ordinal",
-                        F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("batch_id")))
-        summary = (metrics.summary_by_batch(history, grid)
+                .select("language", F.explode(F.sequence(F.lit(before).cast("bigint"), last))
+                        .alias("batch_id")))
+        summary = (metrics.accumulate_summary(deltas, grid)
                    .join(present, "batch_id", "left_semi"))
-        ranked = (words.ranked_words_as_of(words.word_deltas(history, self.config.names), last,
-                                           self.k, from_batch=first)
+        prev_words = self._previous(spark, "word_counts",
+                                    self._prior(spark, epoch, "words_epoch"), WORD_COUNT_SCHEMA)
+        word_deltas = prev_words.select(F.lit(before).cast("bigint").alias("batch_id"),
+                                        "language", "word", F.col("n").alias("d")).unionByName(
+            words.word_deltas(changes, names))
+        first = present.agg(F.min("batch_id")).scalar()
+        ranked = (words.ranked_words_as_of(word_deltas, last, self.k, from_batch=first)
                   .join(present, "batch_id", "left_semi"))
         snapshots = snapshot_documents(summary, ranked, ["batch_id"]).select(
             "batch_id", F.lit("snapshot").alias("kind"), "document")
         if self.ready_gate:
             # A language is ready at a batch when one of its state rows has a word there.
             ready = (ranked.groupBy("batch_id").agg(F.count_distinct("language").alias("n"))
-                     .where(F.col("n") == len(self.config.names)).select("batch_id"))
+                     .where(F.col("n") == len(names)).select("batch_id"))
             snapshots = snapshots.join(ready, "batch_id", "left_semi")
         batch_counts = batch_counts_payload(counts).select(
             "batch_id", F.lit("batch_counts").alias("kind"), F.col("payload").alias("document"))
@@ -181,6 +289,12 @@ class RepoStream:
             for row in items.toLocalIterator():
                 self.publish(row["batch_id"], row["kind"], row["document"])
 
+    def _prior(self, spark: SparkSession, epoch: int, key: str) -> int:
+        """Version of an output as committed before ``epoch`` (this epoch may have rewritten
+        it already)."""
+        before = self.store.progress(spark, before=epoch) or {}
+        return before.get(key, -1)
+
 
 def read_observation_stream(spark: SparkSession, landing: str,
                             files_per_trigger: int = 1) -> DataFrame:

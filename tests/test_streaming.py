@@ -3,6 +3,8 @@
 import json
 from datetime import datetime, timezone
 
+import pytest
+
 from repoflow.operators import activity, metrics, state
 from repoflow.plans import word_jobs
 from repoflow.sources.tables import language_config
@@ -19,7 +21,8 @@ def run(stream, job, checkpoint):
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def test_repo_stream_matches_batch_jobs(spark, tmp_path, tmp_path_factory):
+@pytest.mark.parametrize("compact_every", [1, 10])
+def test_repo_stream_matches_batch_jobs(spark, tmp_path, tmp_path_factory, compact_every):
     obs = fixtures.observations(spark)
     config = language_config(fixtures.languages(spark))
     landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
@@ -28,7 +31,8 @@ def test_repo_stream_matches_batch_jobs(spark, tmp_path, tmp_path_factory):
 
     def start():
         job = observations.RepoStream(root, config, fixtures.START, outputs,
-                                      publish=lambda b, kind, doc: published.append((b, kind)))
+                                      publish=lambda b, kind, doc: published.append((b, kind)),
+                                      compact_every=compact_every)
         run(observations.read_observation_stream(spark, landing), job, checkpoint)
         return job
 
