@@ -112,3 +112,21 @@ def approx_repo_counts(spark: SparkSession, folder: str, rsd: float = 0.01) -> D
     valid = valid_observations(Inputs(spark, folder).observations)
     return valid.groupBy("language").agg(
         F.approx_count_distinct("full_name", rsd).cast("double").alias("approx_repos"))
+
+
+def star_distribution(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """Per configured language, the spread of star counts over repositories in state: count,
+    minimum, median, 90th and 99th percentile and maximum.  The mean alone is dominated by a
+    few very popular repositories; the percentiles show the typical repository.  Percentiles
+    use Spark's mergeable quantile sketch (rank error at most 1/``accuracy``)."""
+    inputs = Inputs(spark, folder)
+    st = state.repo_state(inputs.observations).where(F.col("language").isin(inputs.config.names))
+    per_language = st.groupBy("language").agg(
+        F.count("*").alias("repo_count"), F.min("stars").alias("min_stars"),
+        F.percentile_approx("stars", [0.5, 0.9, 0.99], accuracy).alias("q"),
+        F.max("stars").alias("max_stars"))
+    return (inputs.config.as_frame(spark).select("language")
+            .join(per_language, "language", "left")
+            .select("language", F.coalesce("repo_count", F.lit(0)).alias("repo_count"),
+                    "min_stars", F.col("q")[0].alias("p50_stars"), F.col("q")[1].alias("p90_stars"),
+                    F.col("q")[2].alias("p99_stars"), "max_stars"))

@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from repoflow.plans import activity_jobs, state_jobs, word_jobs
+from repoflow.plans import activity_jobs, quality_jobs, state_jobs, word_jobs
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
@@ -78,3 +78,48 @@ def test_batch_payload_matches_active_counts(spark, data_dir, scale):
         items = [json.loads(s) for s in json.loads(text)]
         assert {i["_1"]: i["_2"] for i in items} == counts[b]
         assert len(items) == len(counts[b])
+
+
+def rank_ok(values, q, got, n):
+    """``got`` is a value of the data whose rank is within one position of q * n."""
+    ordered = sorted(values)
+    below = sum(1 for v in ordered if v < got)
+    at_most = sum(1 for v in ordered if v <= got)
+    target = q * n
+    return got in ordered and below - 1 <= target <= at_most + 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_star_distribution_percentiles(spark, data_dir, scale):
+    folder = str(data_dir / scale)
+    st = state_jobs.repo_state(spark, folder)
+    stars = {}
+    for r in st.collect():
+        stars.setdefault(r["language"], []).append(r["stars"])
+    rows = state_jobs.star_distribution(spark, folder).collect()
+    assert {r["language"] for r in rows} == {"PYTHON", "JAVA", "CSHARP"}
+    for r in rows:
+        values = stars.get(r["language"], [])
+        assert r["repo_count"] == len(values)
+        if not values:
+            continue
+        assert r["min_stars"] == min(values) and r["max_stars"] == max(values)
+        for q, col in [(0.5, "p50_stars"), (0.9, "p90_stars"), (0.99, "p99_stars")]:
+            assert rank_ok(values, q, r[col], len(values))
+
+
+def test_poll_latency(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    pages = spark.read.parquet(f"{folder}/search_pages.parquet").collect()
+    groups = {}
+    for p in pages:
+        hour = p["requested_at"].replace(minute=0, second=0, microsecond=0)
+        groups.setdefault((hour, p["language"]), []).append(
+            (p["arrived_at"] - p["requested_at"]).total_seconds())
+    rows = quality_jobs.poll_latency(spark, folder).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        values = groups[(r["hour_start"], r["language"])]
+        assert r["pages"] == len(values)
+        assert abs(r["max_seconds"] - max(values)) < 1e-6
+        assert rank_ok([round(v, 6) for v in values], 0.5, round(r["p50_seconds"], 6), len(values))
