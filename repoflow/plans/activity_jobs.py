@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repoflow.config import TREND_POINTS
 from repoflow.functions.payloads import batch_counts_payload

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repoflow.config import FEED_ORDER
-from repoflow.functions.times import format_wire_time
 from repoflow.operators.observations import distinct_observations, valid_observations
 from repoflow.plans.common import Inputs
 from repoflow.session import new_output_dir

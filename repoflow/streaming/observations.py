@@ -2,8 +2,9 @@
 
 Each micro-batch holds one or more whole logical batches (``batch_id``) in ascending order.  The
 handler keeps only batches newer than the last one folded in (a re-landed batch changes
-nothing), takes each repository's batch head, merges the heads into the previous state version
-and writes the new version.  Optional outputs are then refreshed from the same inputs:
+nothing), takes each repository's batch head, looks up the current state rows of just those
+repositories, folds the heads in and writes the rows that changed.  Optional outputs are then
+updated from the same changes:
 
 * ``summary``     - the language summary table, rewritten per epoch;
 * ``top_words``   - the per-language top words table, rewritten per epoch;
