@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repoflow.sinks.tables import complete_versions, read_version, version_path, write_version
+from repoflow.sinks.tables import complete_versions, version_path, write_version
 
 
 class EpochStore:
@@ -23,22 +25,51 @@ class EpochStore:
         return f"{self.root}/{name}"
 
     def committed(self, spark: SparkSession) -> list[int]:
-        return complete_versions(spark, self.path("progress"))
+        return sorted(self._progress_files(spark))
+
+    def _progress_files(self, spark: SparkSession) -> dict[int, object]:
+        fs, folder = _fs(spark, self.path("progress"))
+        if not fs.exists(folder):
+            return {}
+        found = {}
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("epoch=") and name.endswith(".json"):
+                found[int(name[len("epoch="):-len(".json")])] = status.getPath()
+        return found
 
     def progress(self, spark: SparkSession, before: int | None = None) -> dict | None:
         """The latest committed progress record (strictly before epoch ``before``)."""
-        epochs = [e for e in self.committed(spark) if before is None or e < before]
+        files = self._progress_files(spark)
+        epochs = [e for e in files if before is None or e < before]
         if not epochs:
             return None
-        row = read_version(spark, self.path("progress"), epochs[-1]).first()
-        return row.asDict() if row else None
+        fs, _ = _fs(spark, self.path("progress"))
+        stream = fs.open(files[max(epochs)])
+        try:
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
 
     def commit(self, spark: SparkSession, epoch: int, record: dict) -> None:
-        """Mark ``epoch`` done; written after every other output of the epoch."""
+        """Mark ``epoch`` done; written after every other output of the epoch.  The record is a
+        small JSON file written under a temporary name and renamed into place, so a reader sees
+        either no record or the whole of it."""
         values = {"epoch": int(epoch), **record}
-        frame = spark.createDataFrame([tuple(values.values())], list(values.keys()))
-        write_version(frame.coalesce(1), self.path("progress"), epoch)
-        self._prune(spark, "progress", epoch)
+        fs, folder = _fs(spark, self.path("progress"))
+        jvm = spark.sparkContext._jvm
+        final = jvm.org.apache.hadoop.fs.Path(folder, f"epoch={epoch}.json")
+        temp = jvm.org.apache.hadoop.fs.Path(folder, f"_epoch={epoch}.json.tmp")
+        out = fs.create(temp, True)
+        try:
+            out.write(bytearray(json.dumps(values).encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final):
+            fs.delete(final, False)
+        fs.rename(temp, final)
+        self._prune_progress(spark, epoch)
 
     def write(self, name: str, df: DataFrame, epoch: int, prune: bool = True) -> str:
         path = write_version(df, self.path(name), epoch)
@@ -56,6 +87,16 @@ class EpochStore:
             return None
         return spark.read.parquet(*[version_path(self.path(name), e) for e in epochs])
 
+    def _prune_progress(self, spark: SparkSession, epoch: int) -> None:
+        written = self._written.setdefault("progress", [])
+        if epoch not in written:
+            written.append(epoch)
+        while len(written) > self.keep:
+            old = written.pop(0)
+            fs, folder = _fs(spark, self.path("progress"))
+            fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"epoch={old}.json"),
+                      False)
+
     def _prune(self, spark: SparkSession, name: str, epoch: int) -> None:
         written = self._written.setdefault(name, [])
         if epoch not in written:
@@ -67,6 +108,12 @@ class EpochStore:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 

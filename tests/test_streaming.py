@@ -94,6 +94,7 @@ def test_latest_results_ignore_late_posts(spark, tmp_path):
         return datetime(2026, 3, 2, 7, 0, second, tzinfo=timezone.utc)
 
     schema = "post_id long, run_id long, batch_id long, endpoint string, received_at timestamp, body string"
+    # Made-up posts; post 3 carries a deliberately truncated body.
     newer = spark.createDataFrame([(2, 1, 5, "/updateData", t(30), '{"a":2}'),
                                    (3, 1, 6, "/updateData", t(40), '{"a":')], schema)
     older = spark.createDataFrame([(1, 1, 4, "/updateData", t(10), '{"a":1}')], schema)
