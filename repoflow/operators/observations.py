@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoflow.functions.text import clean_text
+from repoflow.functions.times import epoch_seconds
 
 KEY_COLUMNS = ("full_name", "language", "pushed_at", "stars")
 
@@ -47,3 +48,20 @@ def batch_heads(observations: DataFrame) -> DataFrame:
                            "seq").alias("h")))
     return heads.select("batch_id", "full_name", "h.seq", "h.language", "h.pushed_at",
                         "h.stars", clean_text("h.description").alias("description"))
+
+
+def assign_batches(rows: DataFrame, start, batch_seconds: int = 60,
+                   time_col: str = "arrived_at") -> DataFrame:
+    """Add ``batch_id``: the tumbling ``batch_seconds`` window of ``time_col`` counted from the
+    run start, ``floor((time - start) / batch_seconds)``."""
+    offset = F.unix_micros(time_col) - F.lit(epoch_seconds(start) * 1_000_000)
+    return rows.withColumn("batch_id", F.floor(offset / F.lit(batch_seconds * 1_000_000))
+                           .cast("bigint"))
+
+
+def lines_to_observations(accepted: DataFrame, start, batch_seconds: int = 60) -> DataFrame:
+    """Accepted wire lines as observation rows: the line number is the arrival order ``seq``
+    and the batch comes from the arrival time, so ingested lines feed the analytics jobs."""
+    with_batch = assign_batches(accepted, start, batch_seconds)
+    return with_batch.select(F.col("line_no").alias("seq"), "batch_id", "arrived_at", "language",
+                             "full_name", "pushed_at", "stars", "description")

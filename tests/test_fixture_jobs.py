@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from repoflow.plans import activity_jobs, ingest_jobs, state_jobs, word_jobs
 from tests import fixtures
@@ -139,3 +140,18 @@ def test_policy_switch_and_sql_view(spark):
     counts = spark.sql("SELECT language, count(DISTINCT full_name) AS n FROM results "
                        "GROUP BY language ORDER BY language").collect()
     assert [(r["language"], r["n"]) for r in counts] == [("CSHARP", 2), ("JAVA", 2), ("PYTHON", 3)]
+
+
+def test_ingested_lines_feed_the_state_jobs(spark):
+    from repoflow.operators import state
+    from repoflow.operators.observations import lines_to_observations
+    from repoflow.sources import lines as wire
+    obs = fixtures.observations(spark)
+    # Render the fixture observations as wire lines arriving when the observations arrived.
+    lines = obs.select(F.col("seq").alias("line_no"), "arrived_at",
+                       wire.encode_line(F.col("language"), F.col("full_name"), F.col("pushed_at"),
+                                        F.col("stars"), F.col("description")).alias("value"))
+    back = lines_to_observations(wire.accepted_lines(wire.checked_lines(lines)), fixtures.START)
+    assert sorted((r["seq"], r["batch_id"]) for r in back.collect()) == sorted(
+        (r["seq"], r["batch_id"]) for r in obs.collect())
+    assert sorted(state.repo_state(back).collect()) == sorted(state.repo_state(obs).collect())
