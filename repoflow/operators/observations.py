@@ -33,21 +33,26 @@ def distinct_observations(observations: DataFrame) -> DataFrame:
     return observations.dropDuplicates(["seq"])
 
 
-def batch_heads(observations: DataFrame) -> DataFrame:
+def batch_heads(observations: DataFrame, with_description: bool = True) -> DataFrame:
     """Per (batch_id, full_name), the valid row with the smallest ``seq``: the only observation of
     a repository in a batch that the state merge looks at.
 
     Aggregating (rather than ranking in a window) keeps a hot repository safe: each map task
     folds its rows to one partial head per key before the shuffle.  The description is cleaned
-    after the aggregation, so only heads pay for the regular expression.
-    Columns: batch_id, full_name, seq, language, pushed_at, stars, description (cleaned).
+    after the aggregation, so only heads pay for the regular expression.  Without
+    ``with_description`` the text column is never read: results that only use a state row's
+    language and stars do not depend on it (it only breaks ties between rows whose push time,
+    language and stars already agree).
+    Columns: batch_id, full_name, seq, language, pushed_at, stars[, description (cleaned)].
     """
+    fields = ["seq", "language", "pushed_at", "stars"] + (["description"] if with_description else [])
     heads = (valid_observations(observations)
              .groupBy("batch_id", "full_name")
-             .agg(F.min_by(F.struct("seq", "language", "pushed_at", "stars", "description"),
-                           "seq").alias("h")))
-    return heads.select("batch_id", "full_name", "h.seq", "h.language", "h.pushed_at",
-                        "h.stars", clean_text("h.description").alias("description"))
+             .agg(F.min_by(F.struct(*fields), "seq").alias("h")))
+    cols = ["batch_id", "full_name", "h.seq", "h.language", "h.pushed_at", "h.stars"]
+    if with_description:
+        return heads.select(*cols, clean_text("h.description").alias("description"))
+    return heads.select(*cols)
 
 
 def assign_batches(rows: DataFrame, start, batch_seconds: int = 60,

@@ -23,19 +23,27 @@ STATE_COLUMNS = ("full_name", "language", "pushed_at", "stars", "description")
 ORDER_FIELDS = ("pushed_at", "language", "stars", "description")
 
 
+def order_fields(rows: DataFrame) -> list[str]:
+    """The comparison fields present in ``rows``: description is left out of state that is only
+    used for languages and stars."""
+    return [f for f in ORDER_FIELDS if f in rows.columns]
+
+
 def fold_batch_heads(heads: DataFrame) -> DataFrame:
     """Fold per-batch heads into one row per repository: the smallest head tuple wins; among
     equal tuples the smallest batch.  Columns: full_name, language, pushed_at, stars,
-    description, batch_id."""
-    folded = heads.groupBy("full_name").agg(
-        F.min(F.struct(*ORDER_FIELDS, "batch_id")).alias("s"))
-    return folded.select("full_name", "s.language", "s.pushed_at", "s.stars", "s.description",
-                         "s.batch_id")
+    [description,] batch_id."""
+    fields = order_fields(heads)
+    folded = heads.groupBy("full_name").agg(F.min(F.struct(*fields, "batch_id")).alias("s"))
+    return folded.select("full_name", "s.language", "s.pushed_at", "s.stars",
+                         *[f"s.{f}" for f in fields if f == "description"], "s.batch_id")
 
 
-def repo_state(observations: DataFrame) -> DataFrame:
-    """State under the default rule (batch heads, smallest tuple)."""
-    return fold_batch_heads(batch_heads(observations))
+def repo_state(observations: DataFrame, with_description: bool = True) -> DataFrame:
+    """State under the default rule (batch heads, smallest tuple).  Without the description
+    the kept language, push time and stars are the same; only ``batch_id`` may name an earlier
+    batch when two heads differ in their text alone."""
+    return fold_batch_heads(batch_heads(observations, with_description))
 
 
 def earliest_state(observations: DataFrame) -> DataFrame:
@@ -110,26 +118,31 @@ def state_history(heads: DataFrame) -> DataFrame:
     The running minimum per repository is a window over that repository's heads, at most one
     per batch, so a hot repository costs one row per batch here, never one per observation.
     Columns: batch_id, full_name, change ('insert' or 'replace'), language, pushed_at, stars,
-    description, old_language, old_pushed_at, old_stars, old_description.
+    old_language, old_pushed_at, old_stars, and description, old_description when the heads
+    carry text.  Without text, a head that differs only in its description is no change.
     """
     running = Window.partitionBy("full_name").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     by_batch = Window.partitionBy("full_name").orderBy("batch_id")
-    row = F.struct(*ORDER_FIELDS)
-    steps = (heads.select("batch_id", "full_name", row.alias("head"))
+    fields = order_fields(heads)
+    steps = (heads.select("batch_id", "full_name", F.struct(*fields).alias("head"))
              .withColumn("now", F.min("head").over(running))
              .withColumn("before", F.lag("now").over(by_batch))
              .where(F.col("before").isNull() | (F.col("now") != F.col("before"))))
+    text = []
+    if "description" in fields:
+        text = [F.col("now.description").alias("description"),
+                F.col("before.description").alias("old_description")]
     return steps.select(
         "batch_id", "full_name",
         F.when(F.col("before").isNull(), F.lit("insert")).otherwise(F.lit("replace"))
         .alias("change"),
         F.col("now.language").alias("language"), F.col("now.pushed_at").alias("pushed_at"),
-        F.col("now.stars").alias("stars"), F.col("now.description").alias("description"),
+        F.col("now.stars").alias("stars"),
         F.col("before.language").alias("old_language"),
         F.col("before.pushed_at").alias("old_pushed_at"),
         F.col("before.stars").alias("old_stars"),
-        F.col("before.description").alias("old_description"),
+        *text,
     )
 
 

@@ -36,3 +36,8 @@ class Inputs:
     @cached_property
     def heads(self) -> DataFrame:
         return batch_heads(self.observations)
+
+    @cached_property
+    def key_heads(self) -> DataFrame:
+        """Batch heads without the description, for results over languages and stars only."""
+        return batch_heads(self.observations, with_description=False)

@@ -32,7 +32,7 @@ def repo_state_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 def language_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per configured language, repositories in state and their mean stars."""
     inputs = Inputs(spark, folder)
-    return metrics.language_summary(state.repo_state(inputs.observations), inputs.config)
+    return metrics.language_summary(state.fold_batch_heads(inputs.key_heads), inputs.config)
 
 
 def repo_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,20 +54,20 @@ def state_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_repos_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch and language, repositories entering state, with a running total."""
-    return metrics.new_repos_per_batch(state.state_history(Inputs(spark, folder).heads))
+    return metrics.new_repos_per_batch(state.state_history(Inputs(spark, folder).key_heads))
 
 
 def summary_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The language summary as it stood after each batch, including batches without rows."""
     inputs = Inputs(spark, folder)
     grid = metrics.batch_range(spark, inputs.observations, inputs.config)
-    return metrics.summary_by_batch(state.state_history(inputs.heads), grid)
+    return metrics.summary_by_batch(state.state_history(inputs.key_heads), grid)
 
 
 def multi_language_repos(spark: SparkSession, folder: str) -> DataFrame:
     """Repositories returned by more than one feed, with the language their state uses."""
     obs = Inputs(spark, folder).observations
-    return state.multi_language_repos(obs, state.repo_state(obs))
+    return state.multi_language_repos(obs, state.repo_state(obs, with_description=False))
 
 
 def state_policy_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,8 @@ def star_distribution(spark: SparkSession, folder: str, accuracy: int = 10000) -
     few very popular repositories; the percentiles show the typical repository.  Percentiles
     use Spark's mergeable quantile sketch (rank error at most 1/``accuracy``)."""
     inputs = Inputs(spark, folder)
-    st = state.repo_state(inputs.observations).where(F.col("language").isin(inputs.config.names))
+    st = (state.repo_state(inputs.observations, with_description=False)
+          .where(F.col("language").isin(inputs.config.names)))
     per_language = st.groupBy("language").agg(
         F.count("*").alias("repo_count"), F.min("stars").alias("min_stars"),
         F.percentile_approx("stars", [0.5, 0.9, 0.99], accuracy).alias("q"),

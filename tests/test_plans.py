@@ -44,3 +44,11 @@ def test_top_words_are_limited_before_the_shuffle(spark, data_dir):
 def test_state_folds_before_shuffling(spark, data_dir):
     plan = plan_of(state_jobs.repo_state(spark, str(data_dir / "sf0.001")))
     assert "partial_min_by" in plan and "partial_min" in plan
+
+
+@pytest.mark.parametrize("job", [state_jobs.language_summary, state_jobs.summary_by_batch,
+                                 state_jobs.new_repos_per_batch, state_jobs.star_distribution])
+def test_summaries_never_read_descriptions(spark, data_dir, job):
+    plan = plan_of(job(spark, str(data_dir / "sf0.001")))
+    scans = [line for line in plan.splitlines() if "observations.parquet" in line]
+    assert scans and all("description" not in s.split("ReadSchema")[1] for s in scans)
