@@ -41,14 +41,6 @@ def clock_label(c: Column | str) -> Column:
     return F.date_format(_col(c), "HH:mm:ss")
 
 
-def start_literal(start: str | datetime) -> Column:
-    """The run start as a timestamp literal; strings are read as UTC."""
-    if isinstance(start, datetime):
-        ts = start if start.tzinfo else start.replace(tzinfo=timezone.utc)
-        return F.timestamp_seconds(F.lit(ts.timestamp()))
-    return F.to_timestamp(F.lit(start.replace("T", " ").rstrip("Z") + "Z"), "yyyy-MM-dd HH:mm:ssX")
-
-
 def epoch_seconds(start: str | datetime) -> int:
     if isinstance(start, datetime):
         ts = start if start.tzinfo else start.replace(tzinfo=timezone.utc)

@@ -17,11 +17,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write finished."""
     fs, jpath = _fs(spark, root)
@@ -57,15 +52,6 @@ def write_version(df: DataFrame, root: str, version: int,
     return path
 
 
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """Read a complete version (the latest when not given); None when there is none."""
-    if version is None:
-        version = latest_version(spark, root)
-    if version is None:
-        return None
-    return spark.read.parquet(version_path(root, version))
-
-
 def write_table_version(df: DataFrame, root: str,
                         partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the next version of the table at ``root`` and return it as read back."""

@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_text(lines: DataFrame, path: str, column: str = "line", order_by: str | None = None,
-               single_file: bool = True) -> str:
-    """Write one text line per row.  ``single_file`` is for small, bounded outputs such as a
-    report; large outputs keep their partitioning and give one file per task."""
-    out = lines
-    if single_file:
-        out = out.coalesce(1)
-    if order_by:
-        out = out.sortWithinPartitions(order_by)
-    out.select(column).write.mode("overwrite").text(path)
-    return path
-
-
 def write_text_and_table(lines: DataFrame, root: str, column: str = "line",
                          order_by: list[str] | None = None, single_file: bool = False) -> DataFrame:
     """Compute ``lines`` once: store them as a Parquet table under ``root/table`` (keeping their
