@@ -49,14 +49,27 @@ def word_deltas(history: DataFrame, languages: Sequence[str]) -> DataFrame:
             .where(F.col("d") != 0))
 
 
+# Span expansion above this many (word, batch) rows switches on the exact pruning below.
+PRUNE_ABOVE_ROWS = 50_000_000
+
+
 def ranked_words_as_of(deltas: DataFrame, last_batch: Column, k: int = TOP_WORDS,
-                       from_batch: Column | None = None) -> DataFrame:
+                       from_batch: Column | None = None, prune: bool | None = None,
+                       prune_above: int = PRUNE_ABOVE_ROWS) -> DataFrame:
     """Top k words per language as of every batch from ``from_batch`` (default: each word's
     first change) to ``last_batch``.
 
     Counts change only where the state changes, so each (language, word) count is accumulated
-    over its own change batches and held until its next change; the held counts are expanded
+    over its own change batches and held until its next change (a *span*).  Spans are expanded
     to the batches they cover and ranked per (batch, language) with a bounded top-k.
+
+    Expansion is pruned exactly.  The words of the final top k are real words, so at every batch
+    the k-th largest of their counts, L(b), is at most the true k-th largest count; a span whose
+    count is below L(b) cannot rank at b.  With M(b) the minimum of L over batches b and later
+    (non-decreasing in b), a span of count f is only expanded up to the last batch where
+    M(b) <= f, so words that trail the leaders are not expanded over the whole run.  The bound
+    costs a dozen small stages, so with ``prune=None`` it is used only when the unpruned
+    expansion (one scalar aggregate) exceeds ``prune_above`` rows.
     Columns: batch_id, language, rank, word, frequency.
     """
     per_word = Window.partitionBy("language", "word").orderBy("batch_id")
@@ -68,7 +81,39 @@ def ranked_words_as_of(deltas: DataFrame, last_batch: Column, k: int = TOP_WORDS
     begin = F.col("batch_id") if from_batch is None else F.greatest("batch_id", from_batch)
     if from_batch is not None:
         steps = steps.where(F.col("until") >= from_batch)
-    spans = steps.select("language", "word", "frequency",
-                         F.explode(F.sequence(begin, "until")).alias("batch_id"))
+    steps = steps.withColumn("begin", begin)
+    if prune is None:
+        volume = steps.agg(F.sum(F.col("until") - F.col("begin") + 1)).first()[0] or 0
+        prune = volume > prune_above
+    if not prune:
+        spans = steps.select("language", "word", "frequency",
+                             F.explode(F.sequence("begin", "until")).alias("batch_id"))
+        return rank_words(spans, ["batch_id", "language"], k).select(
+            "batch_id", "language", "rank", "word", "frequency")
+
+    # Leaders: the final top k per language, and the k-th largest of their counts per batch.
+    leaders = top_k(steps.where(F.col("until") == last_batch), ["language"],
+                    [F.desc("frequency"), F.asc("word")], k).select("language", "word")
+    leader_counts = (steps.join(leaders, ["language", "word"], "left_semi")
+                     .select("language", "frequency",
+                             F.explode(F.sequence("begin", "until")).alias("batch_id")))
+    kth = (top_k(leader_counts, ["language", "batch_id"], [F.desc("frequency")], k)
+           .where(F.col("rank") == k).select("language", "batch_id", F.col("frequency").alias("low")))
+    first = steps.groupBy("language").agg(F.min("begin").alias("lo"))
+    grid = first.select("language", F.explode(F.sequence("lo", last_batch)).alias("batch_id"))
+    suffix = Window.partitionBy("language").orderBy(F.desc("batch_id")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    bound = (grid.join(kth, ["language", "batch_id"], "left")
+             .withColumn("m", F.min(F.coalesce("low", F.lit(0))).over(suffix)))
+    # Step points of the non-decreasing bound: (value, first batch with that value).
+    rises = (bound.groupBy("language", "m").agg(F.min("batch_id").alias("b"))
+             .groupBy("language").agg(F.collect_list(F.struct("m", "b")).alias("rises")))
+    first_above = F.array_min(F.transform(
+        F.filter("rises", lambda x: x["m"] > F.col("frequency")), lambda x: x["b"]))
+    capped = (steps.join(rises, "language", "left")
+              .withColumn("end", F.least("until", F.coalesce(first_above - 1, F.col("until"))))
+              .where(F.col("end") >= F.col("begin")))
+    spans = capped.select("language", "word", "frequency",
+                          F.explode(F.sequence("begin", "end")).alias("batch_id"))
     return rank_words(spans, ["batch_id", "language"], k).select(
         "batch_id", "language", "rank", "word", "frequency")

@@ -272,7 +272,9 @@ class RepoStream:
                                         "language", "word", F.col("n").alias("d")).unionByName(
             words.word_deltas(changes, names))
         first = present.agg(F.min("batch_id")).scalar()
-        ranked = (words.ranked_words_as_of(word_deltas, last, self.k, from_batch=first)
+        # Spans only cover this increment's batches, so expansion needs no pruning here.
+        ranked = (words.ranked_words_as_of(word_deltas, last, self.k, from_batch=first,
+                                           prune=False)
                   .join(present, "batch_id", "left_semi"))
         snapshots = snapshot_documents(summary, ranked, ["batch_id"]).select(
             "batch_id", F.lit("snapshot").alias("kind"), "document")

@@ -101,3 +101,19 @@ def test_cleaning_keeps_exactly_ascii_letters_and_space(spark):
     got = spark.createDataFrame([(sample,)], "d string").select(clean_text("d")).first()[0]
     assert got == "".join(ch for ch in sample if ch == " " or ("a" <= ch.lower() <= "z" and ch.isascii()))
     assert got.startswith("Ab cd ") and got.endswith("Q")
+
+
+def test_pruned_word_ranking_equals_full_expansion(spark, data_dir):
+    from repoflow.operators.observations import batch_heads
+    from repoflow.sources.tables import read_language_config, read_table
+    folder = str(data_dir / "odd")
+    obs = read_table(spark, folder, "observations")
+    names = read_language_config(spark, folder).names
+    deltas = words.word_deltas(state.state_history(batch_heads(obs)), names)
+    last = obs.agg(F.max("batch_id")).scalar()
+    full = words.ranked_words_as_of(deltas, last, prune=False)
+    pruned = words.ranked_words_as_of(deltas, last, prune=True)
+    assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
+    tail = words.ranked_words_as_of(deltas, last, prune=True, from_batch=F.lit(300))
+    assert tail.exceptAll(full.where("batch_id >= 300")).count() == 0
+    assert full.where("batch_id >= 300").exceptAll(tail).count() == 0
