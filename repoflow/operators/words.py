@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from repoflow.config import TOP_WORDS
 from repoflow.functions.text import explode_words
 from repoflow.operators.ranking import top_k
+from repoflow.session import shared_dir
 
 
 def words_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,8 +69,8 @@ def ranked_words_as_of(deltas: DataFrame, last_batch: Column, k: int = TOP_WORDS
     count is below L(b) cannot rank at b.  With M(b) the minimum of L over batches b and later
     (non-decreasing in b), a span of count f is only expanded up to the last batch where
     M(b) <= f, so words that trail the leaders are not expanded over the whole run.  The bound
-    costs a dozen small stages, so with ``prune=None`` it is used only when the unpruned
-    expansion (one scalar aggregate) exceeds ``prune_above`` rows.
+    costs a dozen small stages, so with ``prune=None`` the spans are checkpointed and the bound
+    is used only when their unpruned expansion exceeds ``prune_above`` rows.
     Columns: batch_id, language, rank, word, frequency.
     """
     per_word = Window.partitionBy("language", "word").orderBy("batch_id")
@@ -83,6 +84,10 @@ def ranked_words_as_of(deltas: DataFrame, last_batch: Column, k: int = TOP_WORDS
         steps = steps.where(F.col("until") >= from_batch)
     steps = steps.withColumn("begin", begin)
     if prune is None:
+        # Store the spans once in the shared checkpoint folder: measuring them and ranking
+        # them then both read the stored rows instead of recomputing the state history.
+        shared_dir(steps.sparkSession)
+        steps = steps.checkpoint(eager=True)
         volume = steps.agg(F.sum(F.col("until") - F.col("begin") + 1)).first()[0] or 0
         prune = volume > prune_above
     if not prune:
