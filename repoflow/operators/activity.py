@@ -32,9 +32,19 @@ def recency_cutoff(anchor: str, start: str | datetime, batch_seconds: int = BATC
 def recent_rows(observations: DataFrame, start: str | datetime, anchor: str = "batch_end",
                 batch_seconds: int = BATCH_SECONDS,
                 recent_seconds: int = RECENT_SECONDS) -> DataFrame:
-    """Valid rows whose push is at or after the cutoff (copies still present)."""
+    """Valid rows whose push is at or after the cutoff (copies still present).
+
+    The batch-end cutoff depends on ``batch_id`` and cannot reach the Parquet reader, so the
+    bound it implies for every batch from 0 on (``start - recent_seconds``) is added as a
+    literal filter as well; it changes no result and lets the scan skip row groups of stale
+    pushes.
+    """
     cutoff = recency_cutoff(anchor, start, batch_seconds, recent_seconds)
-    return valid_observations(observations).where(F.col("pushed_at") >= cutoff)
+    rows = valid_observations(observations)
+    if anchor == "batch_end":
+        earliest = F.timestamp_seconds(F.lit(epoch_seconds(start) - recent_seconds))
+        rows = rows.where((F.col("batch_id") < 0) | (F.col("pushed_at") >= earliest))
+    return rows.where(F.col("pushed_at") >= cutoff)
 
 
 def dedup_recent(recent: DataFrame, with_description: bool = False) -> DataFrame:

@@ -52,3 +52,11 @@ def test_summaries_never_read_descriptions(spark, data_dir, job):
     plan = plan_of(job(spark, str(data_dir / "sf0.001")))
     scans = [line for line in plan.splitlines() if "observations.parquet" in line]
     assert scans and all("description" not in s.split("ReadSchema")[1] for s in scans)
+
+
+def test_recency_bound_reaches_the_scan(spark, data_dir):
+    df = activity_jobs.active_repos(spark, str(data_dir / "sf0.001"))
+    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(pushed_at" in line for line in pushed)
