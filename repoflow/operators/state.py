@@ -71,8 +71,9 @@ def state_profiles(observations: DataFrame) -> DataFrame:
 
     The first aggregation is per (batch_id, full_name): the batch head (smallest seq), the
     smallest tuple in the batch and the latest row of the batch.  The second folds those per
-    repository.  Columns: full_name, ref, earliest, first_seen, latest (structs with language,
-    pushed_at, stars, description) and n_rows_hint (not distinct; for diagnostics only).
+    repository.  Columns: full_name, ref (default rule), earliest, first_seen and latest, each a
+    struct with pushed_at, language, stars and description (ref also batch_id, the others
+    seq).
     """
     valid = valid_observations(observations).withColumn(
         "description", clean_text("description"))
