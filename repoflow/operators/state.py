@@ -7,7 +7,7 @@ row, while an older push - or the same push with fewer stars - replaces it.  Two
 offered: ``earliest`` (smallest tuple over every row, independent of batching) and
 ``first_seen`` (the first row that arrived).
 
-All rules are two-level aggregations with partial (map-side) aggregation, so a repository that
+All rules are aggregations with partial (map-side) aggregation, so a repository that
 holds a large share of all rows is folded inside each map task before any shuffle.
 """
 
