@@ -117,3 +117,15 @@ def test_ready_gate_holds_snapshots_until_every_language_has_words(spark, tmp_pa
     kinds = sorted((r["batch_id"], r["kind"]) for r in job.appended(spark, "published").collect())
     assert kinds == [(0, "batch_counts"), (1, "batch_counts"), (1, "snapshot"),
                      (2, "batch_counts"), (2, "snapshot")]
+
+
+def test_console_echo_prints_summary_and_counts(spark, tmp_path, capsys):
+    obs = fixtures.observations(spark)
+    config = language_config(fixtures.languages(spark))
+    landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
+    land(obs, landing, "all")
+    job = observations.RepoStream(root, config, fixtures.START, ["summary", "active"], echo=True)
+    run(observations.read_observation_stream(spark, landing), job, checkpoint)
+    printed = capsys.readouterr().out
+    assert "repo_count" in printed and "avg_stars" in printed
+    assert "PYTHON" in printed and "batch_id" in printed
