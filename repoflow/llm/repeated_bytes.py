@@ -121,6 +121,8 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", len
                    sample: int = SAMPLE) -> DataFrame:
     """The spans covered by strings of ``length`` bytes that also start anywhere else: doc, content and
     ``spans``, a list of [from, to) pairs that may overlap. Texts without such a string are left out."""
+    sample = min(sample, length // 2)
+
     def sampled(batches):
         for batch in batches:
             for a, skip, data, ends in _pieces(batch.column(2), length):
