@@ -15,7 +15,7 @@ from repoflow.functions.text import clean_text
 from repoflow.functions.times import format_wire_time, parse_wire_time
 
 FIELD_COUNT = 5
-INTEGER_SHAPE = r"^-?[0-9]+$"
+INTEGER_SHAPE = r"\A-?[0-9]+\z"
 
 
 def split_line(value: Column | str) -> Column:

@@ -114,6 +114,16 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def file_stream(spark: SparkSession, schema: str, landing: str,
+                files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files landing under ``landing`` as a stream.  A trigger takes all that has landed,
+    unless ``files_per_trigger`` bounds it."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
+
+
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 

@@ -34,7 +34,7 @@ from repoflow.operators.observations import batch_heads
 from repoflow.operators.snapshot import snapshot_documents
 from repoflow.sources.tables import OBSERVATION_SCHEMA, LanguageConfig
 from repoflow.sinks.tables import complete_versions, version_path
-from repoflow.streaming.epochs import EpochStore, empty_like, max_value
+from repoflow.streaming.epochs import EpochStore, empty_like, file_stream, max_value
 
 STATE_SCHEMA = ("full_name string, language string, pushed_at timestamp, stars bigint, "
                 "description string, batch_id bigint")
@@ -124,16 +124,28 @@ class RepoStream:
         before = self.store.progress(spark, before=epoch) or {}
         record = {name: before.get(name, -1) for name in EPOCH_KEYS}
         record["last_batch"] = before.get("last_batch", -1)
+        oldest, newest = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if oldest is not None and oldest <= record["last_batch"]:
+            self._refuse_late_rows(batch, before["epoch"], record["last_batch"])
         fresh = batch.where(F.col("batch_id") > record["last_batch"]).persist()
         try:
-            newest = max_value(fresh, "batch_id")
-            if newest is not None:
+            if newest is not None and newest > record["last_batch"]:
+                self.store.write("arrived", fresh.select("batch_id", "seq").distinct(), epoch, prune=False)
                 self._fold(spark, fresh, epoch, record)
                 record["last_batch"] = int(newest)
         finally:
             fresh.unpersist()
         self.store.commit(spark, epoch, record)
 
+    def _refuse_late_rows(self, batch: DataFrame, epoch: int, last_batch: int) -> None:
+        """Rows of committed batches must be copies of rows that were folded in.  A new one would
+        change results that are already published, so the job stops and names its batch."""
+        folded = self.store.read_all(batch.sparkSession, "arrived", epoch)
+        late = batch.where(F.col("batch_id") <= last_batch).join(folded, ["batch_id", "seq"], "left_anti")
+        first = max_value(late.select((-F.col("batch_id")).alias("batch_id")), "batch_id")
+        if first is not None:
+            raise ValueError(f"new rows for batch {-first}, which is already committed")
+
     def _fold(self, spark: SparkSession, fresh: DataFrame, epoch: int, record: dict) -> None:
         heads = batch_heads(fresh).select(*STATE_COLUMNS)
         stored = self._stored_state(spark, record["base_epoch"], epoch - 1)
@@ -300,12 +312,9 @@ class RepoStream:
 
 
 def read_observation_stream(spark: SparkSession, landing: str,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Observation files landing under ``landing`` as a stream, oldest file first."""
-    return (spark.readStream.schema(OBSERVATION_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing))
+    return file_stream(spark, OBSERVATION_SCHEMA, landing, files_per_trigger)
 
 
 def start_repo_stream(stream: DataFrame, job: RepoStream, checkpoint: str,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repoflow.operators.dashboard import latest_per_key
 from repoflow.sources.tables import DASHBOARD_POST_SCHEMA
-from repoflow.streaming.epochs import EpochStore
+from repoflow.streaming.epochs import EpochStore, file_stream
 
 KEYS = ["run_id", "endpoint"]
 
@@ -39,7 +39,5 @@ class LatestResults:
         self.store.commit(spark, epoch, {"table_epoch": int(epoch)})
 
 
-def read_post_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(DASHBOARD_POST_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(landing))
+def read_post_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    return file_stream(spark, DASHBOARD_POST_SCHEMA, landing, files_per_trigger)

@@ -155,3 +155,14 @@ def test_ingested_lines_feed_the_state_jobs(spark):
     assert sorted((r["seq"], r["batch_id"]) for r in back.collect()) == sorted(
         (r["seq"], r["batch_id"]) for r in obs.collect())
     assert sorted(state.repo_state(back).collect()) == sorted(state.repo_state(obs).collect())
+
+
+def test_star_field_is_a_whole_decimal_integer(spark):
+    # made-up wire lines: a line cut after the stars with a carriage return, and stars with a line end
+    values = ["PYTHON\t:a/b\t:2026-03-02 06:00:00\t:12\r", "PYTHON\t:a/b\t:2026-03-02 06:00:00\t:12\n\t:text",
+              "PYTHON\t:a/b\t:2026-03-02 06:00:00\t:-12\t:text"]
+    lines = spark.createDataFrame(list(enumerate(values)), "line_no long, value string").selectExpr(
+        "line_no", "timestamp'2026-03-02 06:00:00' as arrived_at", "value")
+    from repoflow.sources.lines import decode_lines
+
+    assert [r["stars"] for r in decode_lines(lines).orderBy("line_no").collect()] == [None, None, -12]

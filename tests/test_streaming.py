@@ -13,7 +13,8 @@ from tests import fixtures
 
 
 def land(df, folder, name):
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+    """An increment of several files, as Spark writes it."""
+    df.repartition(4).write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
 def run(stream, job, checkpoint):
@@ -63,6 +64,21 @@ def test_repo_stream_matches_batch_jobs(spark, tmp_path, tmp_path_factory, compa
     assert json.loads(docs[(2, "snapshot")]) == final
 
 
+def test_repo_stream_refuses_new_rows_of_committed_batches(spark, tmp_path):
+    obs = fixtures.observations(spark)
+    config = language_config(fixtures.languages(spark))
+    landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
+    held_back = obs.where("batch_id = 0").agg({"seq": "max"}).first()[0]
+    for name, rows in (("a", obs.where(f"seq <> {held_back}")), ("b", obs.where(f"seq = {held_back}"))):
+        land(rows, landing, name)
+        job = observations.RepoStream(root, config, fixtures.START, ["summary"])
+        if name == "a":
+            run(observations.read_observation_stream(spark, landing), job, checkpoint)
+        else:
+            with pytest.raises(Exception, match="new rows for batch 0"):
+                run(observations.read_observation_stream(spark, landing), job, checkpoint)
+
+
 def test_line_ingest_is_exactly_once(spark, tmp_path):
     lines = fixtures.feed_lines(spark)
     landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
