@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repoflow.config import FEED_ORDER
-from repoflow.operators.observations import distinct_observations, valid_observations
-from repoflow.plans.common import Inputs
+from repoflow.operators import state
+from repoflow.operators.observations import (distinct_observations, lines_to_observations,
+                                             valid_observations)
+from repoflow.plans.common import RUN_START, Inputs
 from repoflow.session import new_output_dir
 from repoflow.sinks.tables import write_table, write_table_version
 from repoflow.sinks.text import write_text_and_table
@@ -111,6 +113,19 @@ def ingest_feed_lines(spark: SparkSession, folder: str, out: str | None = None)
     return write_table(wire.accepted_lines(checked), f"{root}/observations")
 
 
+def summary_from_feed_lines(spark: SparkSession, folder: str, start: str = RUN_START,
+                            view: str = "repository_state") -> DataFrame:
+    """The whole analysis from raw wire lines: decode, cut into 60 s batches, merge repository
+    state, expose it to SQL as ``view``, and count and average it per configured language."""
+    accepted = wire.accepted_lines(wire.checked_lines(_lines(spark, folder)))
+    state.register_state_view(state.repo_state(lines_to_observations(accepted, start)), view)
+    found = spark.sql(f"SELECT language, count(*) AS n, avg(stargazers_count) AS avg_stars "
+                      f"FROM {view} GROUP BY language")
+    enabled = Inputs(spark, folder).table("search_languages").where("enabled").select("language").distinct()
+    return enabled.join(found, "language", "left").select(
+        "language", F.coalesce("n", F.lit(0)).alias("repo_count"), "avg_stars")
+
+
 def export_feed_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Valid observations (one per seq) as wire lines: stored under ``out/table`` and written
     as text files under ``out/text``."""

@@ -13,7 +13,6 @@ from repoflow.functions.times import epoch_seconds
 from repoflow.operators import activity, metrics, state, words
 from repoflow.operators.observations import distinct_observations
 from repoflow.operators.snapshot import ranked_lists, snapshot_documents
-from repoflow.operators.sketches import heavy_hitters
 from repoflow.plans.common import RUN_START, Inputs
 from repoflow.session import new_output_dir
 from repoflow.sinks.text import write_text_and_table
@@ -164,13 +163,14 @@ def run_report(spark: SparkSession, folder: str, start: str | datetime = RUN_STA
 
 
 def approx_top_words(spark: SparkSession, folder: str, k: int = TOP_WORDS,
-                     counters: int = 200) -> DataFrame:
-    """Heavy-hitter estimate of the top k words per configured language.
+                     tracked: int = 10_000) -> DataFrame:
+    """Estimate of the top k words per configured language, from a sketch of ``tracked`` words.
 
-    A Misra-Gries summary of ``counters`` counters per language and partition is merged across
-    partitions, so only ``counters`` rows per language and partition are shuffled; every
-    estimate is within total/(2*(counters+1)) of the true count.
+    Only sketches are shuffled. An estimate errs by a few ``tracked``-ths of all words at most.
     """
     inputs = Inputs(spark, folder)
     occurrences = words.words_of(_configured_state(inputs), ["language"])
-    return heavy_hitters(occurrences, "language", "word", counters, k)
+    top = occurrences.groupBy("language").agg(
+        F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return (top.select("language", F.inline("top").alias("word", "n"))
+            .select("language", "word", F.col("n").cast("double").alias("approx_frequency")))

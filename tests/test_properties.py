@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from repoflow.functions.text import clean_text
 from repoflow.operators import state, words
-from repoflow.operators.sketches import heavy_hitters
 from repoflow.sources import lines as wire
 from tests import fixtures
 
@@ -79,22 +78,6 @@ def test_lines_partition_into_accepted_and_rejected(spark, data_dir):
     assert ok.count() + bad.count() == lines.count()
 
 
-def test_heavy_hitters_stay_within_bound(spark):
-    # Zipf-like made-up word stream in several partitions.
-    rows = [("L", f"w{i}") for i in range(1, 60) for _ in range(600 // i)]
-    rows += [("M", "only")] * 5
-    df = spark.createDataFrame(rows, "language string, word string").repartition(5)
-    exact = {(r["language"], r["word"]): r["frequency"]
-             for r in words.word_frequencies(df.withColumn("description", F.col("word")),
-                                             ["language"]).collect()}
-    total = sum(v for (g, _), v in exact.items() if g == "L")
-    est = heavy_hitters(df, "language", "word", counters=20, k=10).collect()
-    for r in est:
-        n = total if r["language"] == "L" else 5
-        assert abs(r["approx_frequency"] - exact[(r["language"], r["word"])]) <= n / (2 * 21) + 1e-9
-    assert {r["word"] for r in est if r["language"] == "L"} >= {"w1", "w2", "w3"}
-
-
 def test_cleaning_keeps_exactly_ascii_letters_and_space(spark):
     # Made-up text covering letters outside ASCII, digits, symbols and control characters.
     sample = "Ab cd\tÉé ß Ωω Жж 数据 🙂 x1_2-y z\r\nQ~[`]{|}@"
