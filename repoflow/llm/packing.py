@@ -31,6 +31,44 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORDS = re.compile("[^\\t-\\r \x85\xa0  -     　]+")
 
 
+#: Parts of a word that tokenizers split from one another wherever they stand: Latin letters, signs and
+#: digits with their end in sight, else all that is left.
+_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_SIGNS = "!-&(-/:-@\\[-`{-~"
+_PARTS = re.compile(rf"([{_LETTERS}]+)(?=[!-@\[-`{{-~]|\Z)|([{_SIGNS}]+(?=[{_LETTERS}0-9]|\Z)|[0-9]+(?=[!-~]|\Z)|.+)", re.S)
+
+
+class WordCoder:
+    """The ids of a word, as bytes.
+
+    A run of Latin letters goes straight to the tokenizer's merges, its letters prepared one by one
+    as the tokenizer itself prepares them. All other parts take the tokenizer's full path.
+    """
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer
+
+        self.coder = Tokenizer.from_str(tokenizer)
+        self.merge = self.coder.model.tokenize
+        self.special = [t.content for t in self.coder.get_added_tokens_decoder().values()]
+        self.letters = {ord(c): self._prepared(c) for c in map(chr, range(256)) if re.match(f"[{_LETTERS}]", c)}
+        self.others = RecentRuns(self._encoded, 50_000)
+
+    def _prepared(self, letter: str) -> str:
+        return self.coder.pre_tokenizer.pre_tokenize_str(self.coder.normalizer.normalize_str(letter))[0][0]
+
+    def _encoded(self, part: str) -> list[int]:
+        return self.coder.encode(part, add_special_tokens=False).ids
+
+    def __call__(self, word: str) -> bytes:
+        if any(token in word for token in self.special):
+            return array("I", self._encoded(word)).tobytes()
+        ids: list[int] = []
+        for letters, other in _PARTS.findall(word):
+            ids += [t.id for t in self.merge(letters.translate(self.letters))] if letters else self.others[other]
+        return array("I", ids).tobytes()
+
+
 class CapacityTree:
     """Open sequences by remaining capacity; a node counts those below it."""
 
@@ -81,8 +119,8 @@ def cut(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id"
         end: int = END, keep_ids: bool = False) -> DataFrame:
     """The token pieces of each document: full windows, then the rest.
 
-    ``tokenizer`` is the JSON of a tokenizer that drops white space, so that each word is encoded by
-    itself, without special tokens. ``end`` follows the last token; a null or empty text is that token
+    ``tokenizer`` is the JSON of a tokenizer that drops white space and parts letters, digits and signs, so
+    that each word is encoded by itself, without special tokens. ``end`` follows the last token; a null or empty text is that token
     alone. ``row`` tells documents with equal keys apart.
     """
     schema = "row bigint, doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -91,10 +129,7 @@ def cut(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches):
-        from tokenizers import Tokenizer
-
-        coder = Tokenizer.from_str(shared.value)
-        words = RecentRuns(lambda w: array("I", coder.encode(w, add_special_tokens=False).ids).tobytes())
+        words = RecentRuns(WordCoder(shared.value))
         final = array("I", [end]).tobytes()
         for batch in batches:
             rows = []
