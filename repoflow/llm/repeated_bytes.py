@@ -133,8 +133,8 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", len
                          pa.array((last - first).astype(np.int32)), pa.array(gram.view(np.int64)),
                          pa.array(cover.view(np.int64))], ["doc", "content", "first", "more", "gram", "cover"])
 
-    rows = _keyed(docs, text, key).where(F.octet_length("t") >= length)
-    runs = stored(rows.mapInArrow(
+    rows = _keyed(docs, text, key)
+    runs = stored(rows.where(F.octet_length("t") >= length).mapInArrow(
         sampled, "doc bigint, content bigint, first bigint, more int, gram bigint, cover bigint"), "suffix-samples")
     shared = runs.groupBy("gram").agg(F.count("*").alias("n"), (F.min("cover") != F.max("cover")).alias("differ"))
     shared = stored(runs.join(shared.where("n > 1").drop("n"), "gram"), "shared-samples")
@@ -181,13 +181,16 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", len
             yield held.select(["cover", "step"])
 
     tuples = texts.mapInArrow(windows, "w bigint, cover bigint, step int").repartition("w").sortWithinPartitions("w")
-    marks = tuples.mapInArrow(neighbours, "cover bigint, step int").distinct()
-    single = (marks.join(covers.where("n = 1").select("cover", "one"), "cover")
-              .select("one.doc", "one.content", (F.col("one.first") + F.col("step")).alias("from"))
-              .withColumn("to", F.col("from") + length))
-    # windows that start side by side are one span; a text has at most as many as it has windows
-    return (whole.unionByName(single).groupBy("doc", "content")
-            .agg(F.collect_list(F.struct("from", "to")).alias("spans")))
+    # a run has fewer than `length` windows; those that start side by side are one span
+    marks = tuples.mapInArrow(neighbours, "cover bigint, step int").groupBy("cover").agg(
+        F.sort_array(F.collect_list("step")).alias("steps"))
+    opening = F.filter("steps", lambda x, i: F.coalesce(x - F.get("steps", i - 1) > 1, F.lit(True)))
+    closing = F.filter("steps", lambda x, i: F.coalesce(F.get("steps", i + 1) - x > 1, F.lit(True)))
+    single = marks.join(covers.where("n = 1").select("cover", "one"), "cover").select(
+        "one.doc", "one.content", F.zip_with(opening, closing, lambda a, b: F.struct(
+            (F.col("one.first") + a).alias("from"), (F.col("one.first") + b + length).alias("to"))).alias("spans"))
+    whole = whole.select("doc", "content", F.array(F.struct("from", "to")).alias("spans"))
+    return whole.unionByName(single).groupBy("doc", "content").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
@@ -220,10 +223,10 @@ def removal_report(docs: DataFrame, text: str = "text", key: str = "doc_id", len
                     pa.array([len(r) for _, r, _ in cut], pa.int64()), [hashlib.sha256(k).hexdigest() for _, _, k in cut]]
         return make
 
-    own = _keyed(docs, text, key).withColumn("key", F.when(F.col("doc") != -1, F.col("doc")))
-    found = own.join(repeated_spans(docs, text, key, length), ["doc", "content"], "left")
+    # the same rows, dealt in the same way, as in repeated_spans: Spark shuffles the texts once for both
+    found = _keyed(docs, text, key).join(repeated_spans(docs, text, key, length), ["doc", "content"], "left")
     schema = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
-    return append_columns(found.select(F.col("key").alias("doc_id"), "t", "spans"), ["t", "spans"], schema, start).drop("t", "spans")
+    return append_columns(found.select(F.when(F.col("doc") != -1, F.col("doc")).alias("doc_id"), "t", "spans"), ["t", "spans"], schema, start).drop("t", "spans")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
