@@ -42,12 +42,20 @@ def step_starts(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ends[text] + (np.arange(len(text)) - first) * STEP, text
 
 
-def _buckets(data: np.ndarray) -> np.ndarray:
-    return np.stack(ngram_buckets(fold(data), LENGTHS, BITS))
+def _buckets(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each length, the bucket of the n-gram at each place; 0 where it would reach into the next text."""
+    grams = np.stack(ngram_buckets(fold(data), LENGTHS, BITS))
+    for row, length in zip(grams, LENGTHS):
+        for back in range(1, length):
+            row[ends[1:][ends[1:] >= back] - back] = 0
+    return grams
 
 
 def _window_votes(votes: np.ndarray, grams: np.ndarray, starts: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """The mean vote of the n-grams of each window: a step and the next one of its text."""
+    """The mean vote of the n-grams of each window: a step and the next one of its text.
+
+    A window without n-grams has minus infinity, so that it never decides over one that has some.
+    """
     total = np.zeros(grams.shape[1], np.float32)
     count = np.zeros(grams.shape[1], np.uint8)
     for row in grams:
@@ -57,15 +65,15 @@ def _window_votes(votes: np.ndarray, grams: np.ndarray, starts: np.ndarray, text
     follows = text[1:] == text[:-1]
     total[:-1] += np.where(follows, total[1:], 0)
     count[:-1] += np.where(follows, count[1:], 0)
-    return total / np.maximum(count, 1)
+    return np.where(count > 0, total / np.maximum(count, 1), -np.inf)
 
 
 def window_scores(model: ToxicityModel, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The softmax's log odds of the most toxic window of each text; empty texts get the bias."""
+    """The softmax's log odds of the most toxic window of each text; texts without n-grams get the bias."""
     out = np.full(len(ends) - 1, -np.inf)
     starts, text = step_starts(ends)
     if len(starts):
-        np.maximum.at(out, text, _window_votes(model.votes, _buckets(data), starts, text))
+        np.maximum.at(out, text, _window_votes(model.votes, _buckets(data, ends), starts, text))
     return np.where(np.isfinite(out), out, 0.0) + model.bias
 
 
@@ -94,7 +102,8 @@ def fit(texts: list[bytes], toxic: np.ndarray, size: int = 8, epochs: int = 20,
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     rng = np.random.default_rng(seed)
     ends = np.cumsum([0] + [len(t) for t in texts])
-    grams = np.concatenate([_buckets(np.frombuffer(b"".join(texts[a:b]), np.uint8)) for a, b in slices(ends)], axis=1)
+    grams = np.concatenate([_buckets(np.frombuffer(b"".join(texts[a:b]), np.uint8), ends[a:b + 1] - ends[a])
+                            for a, b in slices(ends)], axis=1)
     starts, text = step_starts(ends)
     embedding = _first_embedding(grams, ends, toxic, size, rng)
     softmax, bias = rng.normal(0, 0.1, (size, 2)).astype(np.float32), np.zeros(2, np.float32)

@@ -178,6 +178,18 @@ def test_toxicity_of_unseen_inflections():
     assert ((odds > np.log(0.3 / 0.7)) == (np.arange(100) % 2 == 1)).mean() >= 0.97
 
 
+def test_toxicity_is_the_same_beside_any_text():
+    # "zargol" is a made-up insult
+    toxic = np.arange(200) % 2
+    model = toxicity.fit([" ".join(rng.choices(WORDS, k=20) + ["zargol"] * bad).encode() for bad in toxic], toxic)
+    for size in range(1, 60):
+        text = " ".join(rng.choices(WORDS, k=30)).encode()[:size]
+        odds = [toxicity.window_scores(model, np.frombuffer(text + after, np.uint8), np.array([0, size, size + len(after)]))[0]
+                for after in (b"", b"zargol zargol", b"argol")]
+        odds.append(toxicity.window_scores(model, np.frombuffer(text, np.uint8), np.array([0, 0, size]))[1])
+        assert odds == pytest.approx([odds[0]] * 4, abs=1e-6)
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: simhash.near_duplicates(d), lambda d: repeated_bytes.removal_report(d), lambda d: packing.packed(d),
     lambda d: context_trees.scores(d.withColumn("training", F.lit(True))),
