@@ -3,6 +3,9 @@
 Linear support vector machines over the frequencies of byte trigrams decide both steps. One machine
 for each family tells it from the others. Within the family, one machine for each pair of languages
 votes, so that closely related languages are only ever held against each other.
+
+The machines always choose one of the languages they know. Whether a text is like any of them at all is
+a question of its own: its trigrams are weighed against the usual ones of each language and against chance.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ UNKNOWN = "und"
 BITS = 12
 #: Frequencies are small numbers; this brings the length of a typical vector near 1.
 SCALE = 12.0
+#: Added to each trigram's share of a language, so that one never seen in training counts against it but
+#: doesn't rule it out.
+RARE = 1e-5
 
 #: Families of common languages by their two-letter codes. Any other language is its own family.
 FAMILIES = {
@@ -36,10 +42,15 @@ FAMILIES = {
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Machines as rows of ``weights`` (the last column is the bias), first those of the families."""
+    """Machines as rows of ``weights`` (the last column is the bias), first those of the families.
+
+    ``usual`` has a row for each language, in the order of ``families``: for each trigram bucket, the log
+    of how much more often the language uses it than chance would.
+    """
     families: tuple[tuple[str, ...], ...]
     pairs: tuple[tuple[str, str], ...]
     weights: np.ndarray
+    usual: np.ndarray
 
 
 def frequencies(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -129,7 +140,16 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
         both = np.flatnonzero((y == a) | (y == b))
         rows.append(support_vector_machine(x[both], np.where(y[both] == a, 1.0, -1.0)))
     weights = np.array(rows, np.float32).reshape(-1, (1 << BITS) + 1)
-    return LanguageModel(tuple(tuple(groups[f]) for f in names), tuple(pairs), weights)
+    shares = [x[y == code].mean(axis=0) / SCALE for f in names for code in groups[f]]
+    usual = np.log((np.array(shares, np.float32).reshape(-1, 1 << BITS) + RARE) * (1 << BITS))
+    return LanguageModel(tuple(tuple(groups[f]) for f in names), tuple(pairs), weights, usual)
+
+
+def _likeness(model: LanguageModel, x: np.ndarray) -> np.ndarray:
+    """The mean over each row's trigrams of their log odds against chance, in the language where it is highest."""
+    if not len(model.usual):
+        return np.zeros(len(x))
+    return (x @ model.usual.T / SCALE).max(axis=1).astype(np.float64)
 
 
 def _decide(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +174,10 @@ def _decide(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) for every whole text.
+    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``likeness`` for every whole text.
+
+    The score says how clearly the language won against the others. The likeness is above 0 if the text's
+    trigrams are likelier in some known language than by chance, and below 0 in gibberish and other languages.
 
     Null texts, and texts without any letter, are ``und`` with score 0. A text with letters but no
     trigram is judged by the machines' biases alone.
@@ -162,7 +185,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
     def start():
         def make(column: pa.Array) -> list:
             data, ends = text_bytes(column)
-            langs, scores = [], []
+            langs, scores, likeness = [], [], []
             for a, b in slices(ends):
                 own, own_ends = data[ends[a]:ends[b]], ends[a:b + 1] - ends[a]
                 for i in range(0, b - a, 256):  # rows of frequencies are wide
@@ -174,10 +197,11 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
                             lang[j], score[j] = UNKNOWN, 0.0
                     langs.append(lang)
                     scores.append(score)
-            return [pa.array(np.concatenate(langs), pa.string()), np.concatenate(scores)]
+                    likeness.append(_likeness(model, x))
+            return [pa.array(np.concatenate(langs), pa.string()), np.concatenate(scores), np.concatenate(likeness)]
         return make
 
-    return append_columns(docs, [text], "lang_pred string, score double", start)
+    return append_columns(docs, [text], "lang_pred string, score double, likeness double", start)
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,9 +212,9 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predict(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str, least_score: float = 0.2) -> DataFrame:
-    """The documents whose language is recognised with at least ``least_score``."""
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, least_likeness: float = 0.0) -> DataFrame:
+    """The documents in the languages that ``docs`` are marked with: no gibberish, no unknown language."""
     model = train(docs)
     judged = predict(docs.select("*", F.col("text").alias("__text")), model, "__text")
-    kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
+    kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("likeness") >= least_likeness))
     return kept.select(*docs.columns)

@@ -164,6 +164,17 @@ def test_language_of_unseen_texts(spark):
     assert {(r.lang_pred, r.score) for r in blank} == {("und", 0.0)}
 
 
+def test_gibberish_and_unknown_languages_are_no_known_language(spark):
+    # made-up syllables stand in for languages; nothing is marked as "fi", and the last kind is random letters
+    kinds = {"en": ["the", "ing", "wh", "and"], "de": ["sch", "ung", "ei", "und"], "fr": ["eau", "oi", "que", "les"],
+             "fi": ["kka", "nen", "yy", "ssa"], "": "abcdefghijklmnopqrstuvwxyz"}
+    made = [(i, " ".join("".join(rng.choices(s, k=2 if lang else 7)) for _ in range(30)), lang if lang in ("en", "de", "fr") else None)
+            for i, (lang, s) in enumerate(list(kinds.items()) * 20)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
+    kept = language_id.known_language(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {i for i, _, lang in made if lang}
+
+
 def test_toxicity_of_unseen_inflections():
     # "zargol" is a made-up insult that only appears with new endings in the test
     def text(i, bad):
