@@ -192,8 +192,8 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
                     e = own_ends[i:i + 257]
                     x = frequencies(own[e[0]:e[-1]], e - e[0])
                     lang, score = _decide(model, x @ model.weights[:, :-1].T + model.weights[:, -1])
-                    for j in np.flatnonzero(~x.any(axis=1)):
-                        if not any(map(str.isalpha, column[a + i + int(j)].as_py() or "")):
+                    for j in range(len(x)):
+                        if not any(map(str.isalpha, column[a + i + j].as_py() or "")):
                             lang[j], score[j] = UNKNOWN, 0.0
                     langs.append(lang)
                     scores.append(score)

@@ -160,7 +160,7 @@ def test_language_of_unseen_texts(spark):
     model = language_id.train(docs.where("doc_id < 60"))
     rows = language_id.predict(docs, model).collect()
     assert all(r.lang_pred == r.lang and 0 <= r.score <= 1 for r in rows)
-    blank = language_id.predict(table(spark, [None, "", "12 !"]), model).collect()
+    blank = language_id.predict(table(spark, [None, "", "12 !", "😀😀 🎉", "12–34 €", "。、「」"]), model).collect()
     assert {(r.lang_pred, r.score) for r in blank} == {("und", 0.0)}
 
 
