@@ -151,6 +151,13 @@ def test_text_scores_count_tokens(spark):
     assert all(r.score < 0 for r in rows.values())
 
 
+def test_text_scores_know_word_order(spark):
+    docs = table(spark, ["red fox sat by old oak"] * 20 + ["red fox sat by old oak", "oak old by sat fox red"])
+    rows = {r.doc_id: r for r in context_trees.scores(docs.withColumn("training", F.col("doc_id") < 20)).collect()}
+    assert rows[20].base_score == pytest.approx(rows[21].base_score)
+    assert rows[20].score > rows[21].score + 3
+
+
 def test_language_of_unseen_texts(spark):
     # made-up syllables stand in for three languages, two of them in one family
     kinds = {"en": ["the", "ing", "wh", "and"], "de": ["sch", "ung", "ei", "und"], "fr": ["eau", "oi", "que", "les"]}
