@@ -42,20 +42,20 @@ def append_columns(df: DataFrame, inputs: list[str], schema: str,
     """``df`` with the columns of ``schema`` appended, computed from the columns ``inputs``.
 
     ``start`` runs once a task and returns a function from Arrow arrays to a list of arrays. Columns
-    of ``df`` named like new ones (in any case) are replaced.
+    of ``df`` named like new ones (in any case) are replaced. Python gets each column once.
     """
     new = StructType.fromDDL(schema)
     kept = [c for c in df.columns if c.lower() not in {f.name.lower() for f in new}]
-    spare = [f"__in{i}" for i in range(len(inputs))]
-    source = df.select(*[F.col(f"`{c}`") for c in kept],
-                       *[F.col(f"`{c}`").alias(s) for c, s in zip(inputs, spare)])
-    out = StructType([source.schema[c] for c in kept] + list(new))
+    sent = kept + [c for c in inputs if c not in kept]
+    source = df.select(*[F.col(f"`{c}`").alias(f"__{i}") for i, c in enumerate(sent)])
+    out = StructType([df.schema[c] for c in kept] + list(new))
+    places = [sent.index(c) for c in inputs]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = start()
         for batch in batches:
             if batch.num_rows:
-                made = make(*batch.columns[len(kept):])
+                made = make(*[batch.column(i) for i in places])
                 yield pa.RecordBatch.from_arrays(
                     batch.columns[:len(kept)] + [x if isinstance(x, pa.Array) else pa.array(x) for x in made],
                     names=out.names)

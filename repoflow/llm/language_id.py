@@ -173,9 +173,11 @@ def _decide(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.n
     return lang, np.clip(score, 0, 1)
 
 
-def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, text: str = "text", prefix: str = "") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``likeness`` for every whole text.
 
+    Columns of ``docs`` with these names are replaced, unless a ``prefix`` gives the new ones other names.
+
     The score says how clearly the language won against the others. The likeness is above 0 if the text's
     trigrams are likelier in some known language than by chance, and below 0 in gibberish and other languages.
 
@@ -201,7 +203,8 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
             return [pa.array(np.concatenate(langs), pa.string()), np.concatenate(scores), np.concatenate(likeness)]
         return make
 
-    return append_columns(docs, [text], "lang_pred string, score double, likeness double", start)
+    schema = f"{prefix}lang_pred string, {prefix}score double, {prefix}likeness double"
+    return append_columns(docs, [text], schema, start)
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,8 +216,10 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str, least_likeness: float = 0.0) -> DataFrame:
-    """The documents in the languages that ``docs`` are marked with: no gibberish, no unknown language."""
-    model = train(docs)
-    judged = predict(docs.select("*", F.col("text").alias("__text")), model, "__text")
-    kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("likeness") >= least_likeness))
+    """The documents in the languages that ``docs`` are marked with: no gibberish, no unknown language.
+
+    Null and empty texts, and those without any letter, go. Repeated rows stay or go together.
+    """
+    judged = predict(docs, train(docs), prefix="__")
+    kept = judged.where((F.col("__lang_pred") != UNKNOWN) & (F.col("__likeness") >= least_likeness))
     return kept.select(*docs.columns)

@@ -189,5 +189,6 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as packed pieces, with their token ids."""
+    """The documents as packed pieces, with their token ids. Null and empty texts are an end token each, and
+    every row of a repeated document is packed."""
     return packed(docs, keep_ids=True)

@@ -204,7 +204,7 @@ def merged(spans: np.ndarray) -> np.ndarray:
 
 
 def _cut(t: pa.Scalar, spans: pa.Scalar) -> tuple[bytes, np.ndarray, bytes]:
-    data = t.as_py().encode()
+    data = (t.as_py() or "").encode()
     runs = np.zeros((0, 2), np.int64)
     if spans.is_valid:
         runs = merged(np.stack([x.to_numpy() for x in spans.values.flatten()], axis=1))
@@ -235,11 +235,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without the bytes of repeated strings; characters cut in half go too."""
+    """The documents without the bytes of repeated strings; characters cut in half go too.
+
+    A text that repeats as a whole comes out empty in each of its rows, and a null text comes out empty.
+    """
     def start():
         return lambda texts, spans: [pa.array([_cut(t, s)[2].decode(errors="ignore") for t, s in zip(texts, spans)], pa.string())]
 
-    keyed = docs.withColumns({"doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)), "content": F.xxhash64("text"),
-                              "__text": F.coalesce("text", F.lit(""))})
-    cut = append_columns(keyed.join(repeated_spans(docs), ["doc", "content"], "left"), ["__text", "spans"], "text string", start)
+    keyed = docs.withColumns({"__doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)), "__content": F.xxhash64("text")})
+    spans = repeated_spans(docs).select(*[F.col(c).alias(f"__{c}") for c in ("doc", "content", "spans")])
+    cut = append_columns(keyed.join(spans, ["__doc", "__content"], "left"), ["text", "__spans"], "text string", start)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)

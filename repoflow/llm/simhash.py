@@ -137,8 +137,9 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id, one row of it. Documents
-    without an id stay."""
+    """One document of each near-duplicate group: that with the smallest id. Where rows repeat this id, any
+    one of them stays, also if their texts differ. Documents without an id all stay. Null texts and those
+    without words are alike and form one group."""
     kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
     return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
             .unionByName(docs.where("doc_id is null")).select(*docs.columns))

@@ -28,7 +28,7 @@ def integers(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     lengths = np.diff(flat.offsets.to_numpy())
     if (lengths == size).all():
-        return flat.flatten().to_numpy().reshape(-1, size)
+        return flat.flatten().to_numpy().reshape(len(flat), size)
     out = np.zeros((len(flat), size), np.int64)
     out[np.arange(size) < lengths[:, None]] = flat.flatten().to_numpy()
     return out

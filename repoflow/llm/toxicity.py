@@ -150,9 +150,12 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "
     return fit(table["t"].to_pylist(), table["y"].to_numpy())
 
 
-def score(docs: DataFrame, model: ToxicityModel, text: str = "text", toxic_from: float = TOXIC_FROM) -> DataFrame:
+def score(docs: DataFrame, model: ToxicityModel, text: str = "text", toxic_from: float = TOXIC_FROM,
+          prefix: str = "") -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher is more likely toxic) and ``predicted`` (0 or 1).
 
+    Columns of ``docs`` with these names are replaced, unless a ``prefix`` gives the new ones other names.
+
     Null and empty texts hold no evidence and get the score of the softmax's bias.
     """
     def start():
@@ -164,7 +167,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", toxic_from:
             return [p, (p >= toxic_from).astype(np.int32)]
         return make
 
-    return append_columns(docs, [text], "score double, predicted int", start)
+    return append_columns(docs, [text], f"{prefix}score double, {prefix}predicted int", start)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +178,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are not predicted to be toxic."""
-    model = train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    judged = score(docs.select("*", F.col("text").alias("__text")), model, "__text")
-    return judged.where("predicted = 0").select(*docs.columns)
+    """The documents that are not predicted to be toxic.
+
+    Null and empty texts are judged by how common toxic texts are, so they stay where these are the fewer.
+    Repeated rows stay or go together.
+    """
+    judged = score(docs, train(docs, spark.read.parquet(f"{folder}/labels.parquet")), prefix="__")
+    return judged.where("__predicted = 0").select(*docs.columns)

@@ -41,7 +41,7 @@ def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> np.ndarray:
     sample = vectors.select("v").distinct().orderBy(F.xxhash64("v"), "v").limit(8 * pivots).toArrow()
     points = [np.array(x, np.float64) for x in sample["v"].to_pylist()]
     size = max(map(len, points), default=0)
-    points = np.array([np.pad(p, (0, size - len(p))) for p in points]).reshape(-1, size)
+    points = np.array([np.pad(p, (0, size - len(p))) for p in points]).reshape(len(points), size)
     points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
     chosen: list[int] = []
     for i, point in enumerate(points):

@@ -68,8 +68,8 @@ def test_vector_links_match_all_pairs(spark):
         least = np.array([least[linked[i]].min() for i in range(n)])
     got = {r.vec_id: r for r in vector_links.near_duplicates(df).collect()}
     found = sum(got[i].n_links for i in range(n))
-    assert 0.9 * (linked.sum() - n) <= found <= linked.sum() - n
-    assert np.mean([got[i].component_id == least[i] for i in range(n)]) >= 0.9
+    assert found == linked.sum() - n
+    assert all(got[i].component_id == least[i] for i in range(n))
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(n, len(rows)))
 
 
@@ -84,3 +84,15 @@ def test_top_products_match_all_products(spark):
         products = sorted((-int(x[k] @ x[usable.index(i)]), j) for k, j in enumerate(usable) if j != i)[:10]
         want += [(i, rank, j, -s) for rank, (s, j) in enumerate(products, 1)]
     assert got == want
+
+
+def test_tables_without_usable_vectors(spark):
+    schema = "vec_id bigint, embedding array<float>, label int"
+    unusable = [(i, v, 0) for i, v in enumerate(ODD)]
+    for rows in ([], unusable, [(1, [1.0, 2.0], None), (2, [1.0, 2.0], None)]):
+        df = spark.createDataFrame(rows, schema)
+        got = vector_links.near_duplicates(df).collect()
+        assert sorted(map(tuple, got)) == [(i, 0, i, True) for i, _, _ in rows]
+    for rows in ([], [(i, v, 0) for i, v in enumerate(ODD) if v is None or None in v]):
+        df = spark.createDataFrame(rows, schema).withColumn("x", top_products.quantised("embedding"))
+        assert top_products.top_products(df, F.lit(True)).count() == 0
