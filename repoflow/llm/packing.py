@@ -12,6 +12,7 @@ import re
 import zlib
 from array import array
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ END = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces packed together. Each shard leaves about one sequence partly filled.
 SHARD_PIECES = 25_000
+#: Pieces that a task sends on at once.
+BATCH_PIECES = 1000
 
 #: Python's white space also holds four separators that tokenizers treat as text.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -131,19 +134,31 @@ def cut(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id"
     def run(batches):
         words = RecentRuns(WordCoder(shared.value))
         final = array("I", [end]).tobytes()
+        rows, pieces = [], []
+
+        def batch_of_pieces() -> pa.RecordBatch:
+            columns = [pa.array(c) for c in zip(*rows)]
+            if keep_ids:  # straight from the bytes: a Python number for each token would take many times the room
+                ends = np.cumsum([0] + [r[3] for r in rows], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(pieces), np.int32)))
+            rows.clear()
+            pieces.clear()
+            return pa.RecordBatch.from_arrays(columns, names)
+
         for batch in batches:
-            rows = []
             for row, doc, t in zip(*batch.columns):
                 t = t.as_py() or ""
                 parts = _WORDS.findall(t) if _SEPARATORS.search(t) else t.split()
                 ids = b"".join([words[w] for w in parts]) + final
                 for a in range(0, len(ids), 4 * length):
                     piece = ids[a:a + 4 * length]
-                    rows.append((row.as_py(), doc.as_py(), a // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
-                                 *([array("i", piece).tolist()] if keep_ids else [])))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) if n != "ids" else pa.array(c, pa.list_(pa.int32()))
-                                                  for n, c in zip(names, zip(*rows))], names)
+                    rows.append((row.as_py(), doc.as_py(), a // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+                    if keep_ids:
+                        pieces.append(piece)
+                if len(rows) >= BATCH_PIECES:
+                    yield batch_of_pieces()
+        if rows:
+            yield batch_of_pieces()
 
     own = docs.select(F.monotonically_increasing_id(), F.col(key).cast("bigint"), F.col(text))
     return own.mapInArrow(run, schema)
