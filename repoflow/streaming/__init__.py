@@ -1,9 +1,5 @@
-"""Checkpointed Structured Streaming jobs built on the batch operators.
+"""Checkpointed Structured Streaming jobs.
 
-Every job is one ``foreachBatch`` handler.  Spark's checkpoint records which source files each
-micro-batch (epoch) read, so a restarted query resumes after the last committed epoch and a
-failed epoch is re-run with the same input.  The handlers make that safe: everything an epoch
-writes goes to folders named by the epoch id (a re-run overwrites them), and a small progress
-record, written last, marks the epoch committed and carries what the next epoch needs (the
-last batch or line folded in), so a re-landed file that was already processed changes nothing.
+What a job must remember - repository state, totals, word counts, keys already seen - is in Spark's state store.
+Spark's checkpoint ties it to the files read so far, so a job that was stopped or failed goes on where it was.
 """

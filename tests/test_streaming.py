@@ -1,107 +1,186 @@
-"""Streaming jobs equal their batch counterparts after stops, restarts and a replayed file."""
+"""Streaming jobs equal their batch counterparts after stops, restarts and replayed files."""
 
 import json
+import random
+from collections import Counter
 from datetime import datetime, timezone
 
-import pytest
+from pyspark.sql import functions as F
 
-from repoflow.operators import activity, metrics, state
+from repoflow.operators import activity, metrics, state, words
+from repoflow.operators.observations import batch_heads, lines_to_observations
 from repoflow.plans import word_jobs
-from repoflow.sources.tables import language_config
-from repoflow.streaming import ingest, observations, results
+from repoflow.sources import lines as wire
+from repoflow.sources.tables import (DASHBOARD_POST_SCHEMA, FEED_LINE_SCHEMA, OBSERVATION_SCHEMA, SEARCH_PAGE_SCHEMA,
+                                     language_config)
+from repoflow.streaming import ingest, jobs
+from repoflow.streaming.published import MostFrequent, Publisher, documents
+from repoflow.streaming.repositories import current_state, state_history
+from repoflow.streaming.sources import table_stream, text_line_stream
 from tests import fixtures
 
 
 def land(df, folder, name):
     """An increment of several files, as Spark writes it."""
-    df.repartition(4).write.mode("overwrite").parquet(f"{folder}/{name}")
+    df.repartition(4).write.parquet(f"{folder}/{name}")
 
 
-def run(stream, job, checkpoint):
-    (stream.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+def folders(tmp_path):
+    return tuple(str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
 
 
-@pytest.mark.parametrize("compact_every", [1, 10])
-def test_repo_stream_matches_batch_jobs(spark, tmp_path, tmp_path_factory, compact_every):
+def results_as_of(obs, config, batch):
+    """Repositories, mean stars and words of each language, by the batch functions."""
+    kept = state.repo_state(obs.where(F.col("batch_id") <= batch))
+    top = {}
+    for r in words.rank_words(words.word_frequencies(kept)).orderBy("rank").collect():
+        top.setdefault(r["language"], []).append((r["word"], r["frequency"]))
+    return {r["language"]: (r["repo_count"], r["avg_stars"], top.get(r["language"], []))
+            for r in metrics.language_summary(kept, config).collect()}
+
+
+def test_results_of_every_batch(spark, tmp_path, tmp_path_factory, capsys):
     obs = fixtures.observations(spark)
     config = language_config(fixtures.languages(spark))
-    landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
-    outputs = ["summary", "top_words", "published", "active", "running"]
-    published = []
+    landing, checkpoint, root = folders(tmp_path)
+    published = {}
 
-    def start():
-        job = observations.RepoStream(root, config, fixtures.START, outputs,
-                                      publish=lambda b, kind, doc: published.append((b, kind)),
-                                      compact_every=compact_every)
-        run(observations.read_observation_stream(spark, landing), job, checkpoint)
-        return job
+    def run(echo=False):
+        publisher = Publisher(root, config.names, lambda b, kind, doc: published.update({(b, kind): doc}), echo=echo)
+        jobs.start_analytics(table_stream(spark, OBSERVATION_SCHEMA, landing), publisher, checkpoint,
+                             fixtures.START).awaitTermination()
+        return publisher.results(spark)
 
     land(obs.where("batch_id = 0"), landing, "b0")
-    start()
+    run()
     land(obs.where("batch_id = 1"), landing, "b1")
     land(obs.where("batch_id = 2"), landing, "b2")
-    land(obs.where("batch_id = 1"), landing, "b1-again")  # a re-landed batch
-    job = start()
-
-    want_state = sorted(state.repo_state(obs).collect())
-    assert sorted(job.state(spark).collect()) == want_state
-    want_summary = sorted(metrics.language_summary(state.repo_state(obs), config).collect())
-    assert sorted(job.table(spark, "summary").collect()) == want_summary
-    want_counts = sorted(activity.active_counts(activity.dedup_recent(
-        activity.recent_rows(obs, fixtures.START))).collect())
-    assert sorted(job.appended(spark, "active").collect()) == want_counts
-    running = {r["language"]: r["running_active"] for r in job.table(spark, "running").collect()}
-    assert running == {"PYTHON": 5, "CSHARP": 1, "JAVA": 0}
-    docs = {(r["batch_id"], r["kind"]): r["document"] for r in job.appended(spark, "published").collect()}
-    assert sorted(docs) == sorted(published)
-    assert len(docs) == 6
-    first = json.loads(docs[(0, "snapshot")])
-    assert first["i_python"] == {"total_python_repos": [2]}
-    assert first["iv_csharp"] == {"csharp_words": ["C", "game"], "frequency": [1, 1]}
+    land(obs.where("batch_id = 1"), landing, "b1-again")
+    results = run(echo=True)
+    assert "active_repos" in capsys.readouterr().out
+    rows = results.where(F.col("language").isin(config.names)).collect()
+    assert len(rows) == 9
+    for batch in range(3):
+        assert {r["language"]: (r["repo_count"], r["avg_stars"], list(zip(r["words"], r["frequencies"])))
+                for r in rows if r["batch_id"] == batch} == results_as_of(obs, config, batch)
+    want = activity.active_counts(activity.dedup_recent(activity.recent_rows(obs, fixtures.START)))
+    assert {(r["batch_id"], r["language"], r["active_repos"]) for r in results.where("active_repos > 0").collect()} == {
+        tuple(r) for r in want.collect()}
+    assert {r["language"]: r["running_active"] for r in rows if r["batch_id"] == 2} == {"PYTHON": 5, "CSHARP": 1, "JAVA": 0}
+
+    assert {(r["batch_id"], r["kind"]): r["document"] for r in documents(results, config.names).collect()} == published
+    assert len(published) == 6
     folder = fixtures.write_folder(spark, str(tmp_path_factory.mktemp("tables")))
-    final = json.loads(word_jobs.snapshot_payload(spark, folder).first()["document"])
-    assert json.loads(docs[(2, "snapshot")]) == final
+    assert json.loads(published[2, "snapshot"]) == json.loads(word_jobs.snapshot_payload(spark, folder).first()["document"])
+
 
+def test_snapshots_wait_until_every_language_has_words(spark):
+    rows = [(0, "A", 1, 2.0, ["x"], [1], 1), (0, "B", 0, None, [], [], 0), (1, "A", 1, 2.0, ["x"], [1], 0), (1, "B", 1, 1.0, ["y"], [1], 0)]
+    results = spark.createDataFrame(rows, "batch_id long, language string, repo_count long, avg_stars double, "
+                                          "words array<string>, frequencies array<long>, active_repos long")
+    found = documents(results, ["A", "B"], ready_gate=True).collect()
+    assert sorted((r["batch_id"], r["kind"]) for r in found) == [(0, "batch_counts"), (1, "snapshot")]
 
-def test_repo_stream_refuses_new_rows_of_committed_batches(spark, tmp_path):
+
+def test_state_can_be_read_as_of_any_batch(spark, tmp_path):
     obs = fixtures.observations(spark)
+    landing, checkpoint, out = folders(tmp_path)
+    for names in (["b0"], ["b1", "b0-again", "b2"]):
+        for name in names:
+            land(obs.where(f"batch_id = {name[1]}"), landing, name)
+        jobs.start_state(table_stream(spark, OBSERVATION_SCHEMA, landing), out, checkpoint, fixtures.START).awaitTermination()
+    versions = spark.read.parquet(out)
+    want = state.repo_state(obs)
+    assert sorted(current_state(versions).select(*want.columns).collect()) == sorted(want.collect())
+    history = state_history(versions)
+    for batch in range(3):
+        as_of = history.where((F.col("from_batch") <= batch) & F.expr(f"coalesce(until_batch > {batch}, true)"))
+        want = state.fold_batch_heads(batch_heads(obs).where(F.col("batch_id") <= batch)).select(*state.STATE_COLUMNS)
+        assert sorted(as_of.select(*state.STATE_COLUMNS).collect()) == sorted(want.collect())
+
+
+def test_raw_text_gives_the_same_results_as_tables(spark, tmp_path):
+    lines = fixtures.feed_lines(spark)
     config = language_config(fixtures.languages(spark))
-    landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
-    held_back = obs.where("batch_id = 0").agg({"seq": "max"}).first()[0]
-    for name, rows in (("a", obs.where(f"seq <> {held_back}")), ("b", obs.where(f"seq = {held_back}"))):
-        land(rows, landing, name)
-        job = observations.RepoStream(root, config, fixtures.START, ["summary"])
-        if name == "a":
-            run(observations.read_observation_stream(spark, landing), job, checkpoint)
-        else:
-            with pytest.raises(Exception, match="new rows for batch 0"):
-                run(observations.read_observation_stream(spark, landing), job, checkpoint)
+    landing, checkpoint, root = folders(tmp_path)
+    texts = lines.withColumn("arrived", F.date_format("arrived_at", "yyyyMMdd'T'HHmm"))
+    publisher = Publisher(root, config.names)
+    for name in ("a", "again"):
+        texts.coalesce(1).sortWithinPartitions("line_no").select("value", "arrived").write.partitionBy("arrived").text(
+            f"{landing}/{name}")
+        for query in jobs.start_wire_analytics(text_line_stream(spark, landing), publisher, checkpoint, fixtures.START):
+            query.awaitTermination()
+    checked = wire.checked_lines(lines)
+    obs = lines_to_observations(wire.accepted_lines(checked), fixtures.START)
+    rows = publisher.results(spark).where(F.col("language").isin(config.names)).collect()
+    last = max(r["batch_id"] for r in rows)
+    want = results_as_of(obs, config, last) | {"JAVA": (1, -4.0, [("ends\r", 1)])}  # text from the wire stays as it is
+    assert {r["language"]: (r["repo_count"], r["avg_stars"], list(zip(r["words"], r["frequencies"])))
+            for r in rows if r["batch_id"] == last} == want
+    assert len(rows) == len({(r["batch_id"], r["language"]) for r in rows})
+    rejects = spark.read.parquet(f"{root}/rejects")
+    want = wire.rejected_lines(checked).select("value", "reason").distinct()
+    assert sorted(rejects.select("value", "reason").collect()) == sorted(want.collect())
+
+
+def test_most_frequent_words_match_a_full_count():
+    rng = random.Random(2)
+    stored, floor, leaders, looked = Counter(), 0, [], 0
+
+    def read_all():
+        nonlocal looked
+        looked += 1
+        return list(stored.items())
+
+    want = Counter()
+    for _ in range(60):
+        ranking = MostFrequent(3, lambda w: stored[w], read_all, floor, leaders)
+        for _ in range(20):
+            for _ in range(15):
+                word = f"w{int(rng.paretovariate(0.7)) % 500}"
+                change = rng.choice([1, 1, 2, -1]) if want[word] else 1
+                change = max(change, -want[word])
+                want[word] += change
+                ranking.add(word, change)
+            top = sorted(((w, n) for w, n in want.items() if n), key=lambda i: (-i[1], i[0]))[:3]
+            assert ranking.top() == top
+        if rng.random() < 0.2:  # the leaders fall, so others must take their place
+            for word in [w for w, _ in want.most_common(40)]:
+                ranking.add(word, -want[word])
+                del want[word]
+            assert ranking.top() == sorted(((w, n) for w, n in want.items() if n), key=lambda i: (-i[1], i[0]))[:3]
+        stored.update({w: n - stored[w] for w, n in ranking.counts.items()})
+        floor, leaders = ranking.floor, list(ranking.leaders)
+        assert len(leaders) < 200
+    assert 0 < looked < 60
+
+
+def run(stream, handler, checkpoint, mode="append"):
+    jobs.start(stream, checkpoint, handler, mode=mode).awaitTermination()
+    return handler
 
 
 def test_line_ingest_is_exactly_once(spark, tmp_path):
     lines = fixtures.feed_lines(spark)
-    landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
+    landing, checkpoint, root = folders(tmp_path)
     land(lines.where("line_no <= 4"), landing, "a")
-    run(ingest.read_line_stream(spark, landing), ingest.FeedLineIngest(root), checkpoint)
+    run(*ingest.ingest_lines(table_stream(spark, FEED_LINE_SCHEMA, landing), root), checkpoint)
     land(lines.where("line_no > 4"), landing, "b")
     land(lines.where("line_no <= 4"), landing, "a-again")
-    job = ingest.FeedLineIngest(root)
-    run(ingest.read_line_stream(spark, landing), job, checkpoint)
-    assert sorted(r["line_no"] for r in job.rows(spark, "observations").collect()) == [1, 2, 8]
-    assert job.rows(spark, "rejects").count() == 7
+    job = run(*ingest.ingest_lines(table_stream(spark, FEED_LINE_SCHEMA, landing), root), checkpoint)
+    assert sorted(r["line_no"] for r in job.table(spark, "observations").collect()) == [1, 2, 8]
+    assert job.table(spark, "rejects").count() == 7
 
 
 def test_page_ingest_is_exactly_once(spark, tmp_path):
     pages = fixtures.pages(spark)
-    landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
+    landing, checkpoint, root = folders(tmp_path)
     land(pages.where("page_id <= 3"), landing, "a")
-    run(ingest.read_page_stream(spark, landing), ingest.SearchPageIngest(root), checkpoint)
+    run(*ingest.ingest_pages(table_stream(spark, SEARCH_PAGE_SCHEMA, landing), root), checkpoint)
     land(pages.where("page_id > 3"), landing, "b")
     land(pages.where("page_id = 2"), landing, "a-again")
-    job = ingest.SearchPageIngest(root)
-    run(ingest.read_page_stream(spark, landing), job, checkpoint)
-    got = sorted((r["page_id"], r["pos"]) for r in job.rows(spark, "observations").collect())
+    job = run(*ingest.ingest_pages(table_stream(spark, SEARCH_PAGE_SCHEMA, landing), root), checkpoint)
+    got = sorted((r["page_id"], r["pos"]) for r in job.table(spark, "observations").collect())
     assert got == [(1, 0), (1, 1), (2, 0), (2, 2), (5, 3)]
 
 
@@ -109,39 +188,12 @@ def test_latest_results_ignore_late_posts(spark, tmp_path):
     def t(second):
         return datetime(2026, 3, 2, 7, 0, second, tzinfo=timezone.utc)
 
-    schema = "post_id long, run_id long, batch_id long, endpoint string, received_at timestamp, body string"
     # Made-up posts; post 3 carries a deliberately truncated body.
     newer = spark.createDataFrame([(2, 1, 5, "/updateData", t(30), '{"a":2}'),
-                                   (3, 1, 6, "/updateData", t(40), '{"a":')], schema)
-    older = spark.createDataFrame([(1, 1, 4, "/updateData", t(10), '{"a":1}')], schema)
-    landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
-    land(newer, landing, "a")
-    land(older, landing, "b")
-    job = results.LatestResults(root)
-    run(results.read_post_stream(spark, landing), job, checkpoint)
+                                   (3, 1, 6, "/updateData", t(40), '{"a":')], DASHBOARD_POST_SCHEMA)
+    older = spark.createDataFrame([(1, 1, 4, "/updateData", t(10), '{"a":1}')], DASHBOARD_POST_SCHEMA)
+    landing, checkpoint, root = folders(tmp_path)
+    for name, posts in (("a", newer), ("b", older)):
+        land(posts, landing, name)
+        job = run(*ingest.latest_results(table_stream(spark, DASHBOARD_POST_SCHEMA, landing), root), checkpoint, "update")
     assert [r["post_id"] for r in job.table(spark).collect()] == [2]
-
-
-def test_ready_gate_holds_snapshots_until_every_language_has_words(spark, tmp_path):
-    obs = fixtures.observations(spark).where("seq <> 4")  # no CSHARP row before batch 1
-    config = language_config(fixtures.languages(spark))
-    landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
-    for b in range(3):
-        land(obs.where(f"batch_id = {b}"), landing, f"b{b}")
-    job = observations.RepoStream(root, config, fixtures.START, ["published"], ready_gate=True)
-    run(observations.read_observation_stream(spark, landing), job, checkpoint)
-    kinds = sorted((r["batch_id"], r["kind"]) for r in job.appended(spark, "published").collect())
-    assert kinds == [(0, "batch_counts"), (1, "batch_counts"), (1, "snapshot"),
-                     (2, "batch_counts"), (2, "snapshot")]
-
-
-def test_console_echo_prints_summary_and_counts(spark, tmp_path, capsys):
-    obs = fixtures.observations(spark)
-    config = language_config(fixtures.languages(spark))
-    landing, checkpoint, root = (str(tmp_path / p) for p in ("landing", "checkpoint", "out"))
-    land(obs, landing, "all")
-    job = observations.RepoStream(root, config, fixtures.START, ["summary", "active"], echo=True)
-    run(observations.read_observation_stream(spark, landing), job, checkpoint)
-    printed = capsys.readouterr().out
-    assert "repo_count" in printed and "avg_stars" in printed
-    assert "PYTHON" in printed and "batch_id" in printed
