@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from heapq import nlargest, nsmallest
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repoflow.config import TOP_WORDS
-from repoflow.functions.text import explode_words
+from repoflow.functions.text import explode_words, split_words
 from repoflow.operators.ranking import top_k
-from repoflow.session import shared_dir
+
+#: Parts over which the words of each language are dealt.
+PARTS = 8
 
 
 def words_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,75 +54,100 @@ def word_deltas(history: DataFrame, languages: Sequence[str]) -> DataFrame:
             .where(F.col("d") != 0))
 
 
-# Span expansion above this many (word, batch) rows switches on the exact pruning below.
-PRUNE_ABOVE_ROWS = 50_000_000
-
-
-def ranked_words_as_of(deltas: DataFrame, last_batch: Column, k: int = TOP_WORDS,
-                       from_batch: Column | None = None, prune: bool | None = None,
-                       prune_above: int = PRUNE_ABOVE_ROWS) -> DataFrame:
-    """Top k words per language as of every batch from ``from_batch`` (default: each word's
-    first change) to ``last_batch``.
+class MostFrequent:
+    """The ``k`` most frequent words while counts rise and fall.
 
-    Counts change only where the state changes, so each (language, word) count is accumulated
-    over its own change batches and held until its next change (a *span*).  Spans are expanded
-    to the batches they cover and ranked per (batch, language) with a bounded top-k.
+    All words counted more than ``floor`` times are held as leaders, so while there are ``k`` of them no
+    other word can be among the first ``k``. Only when too few are left are all counts looked through.
+    """
 
-    Expansion is pruned exactly.  The words of the final top k are real words, so at every batch
-    the k-th largest of their counts, L(b), is at most the true k-th largest count; a span whose
-    count is below L(b) cannot rank at b.  With M(b) the minimum of L over batches b and later
-    (non-decreasing in b), a span of count f is only expanded up to the last batch where
-    M(b) <= f, so words that trail the leaders are not expanded over the whole run.  The bound
-    costs a dozen small stages, so with ``prune=None`` the spans are checkpointed and the bound
-    is used only when their unpruned expansion exceeds ``prune_above`` rows.
+    def __init__(self, k: int, read: Callable[[str], int], read_all: Callable[[], Iterable[tuple[str, int]]],
+                 floor: int = 0, leaders: Sequence[str] = ()):
+        self.k, self.read, self.read_all, self.floor = k, read, read_all, floor
+        self.counts: dict[str, int] = {}  # those touched so far, newer than what is stored
+        self.leaders = {word: self.count(word) for word in leaders}
+
+    def count(self, word: str) -> int:
+        if word not in self.counts:
+            self.counts[word] = self.read(word)
+        return self.counts[word]
+
+    def add(self, word: str, change: int) -> None:
+        self.counts[word] = n = self.count(word) + change
+        if n > self.floor:
+            self.leaders[word] = n
+        else:
+            self.leaders.pop(word, None)
+
+    def _hold(self, counts: dict[str, int]) -> None:
+        """Hold about ten times as many leaders as asked for, with all that are as frequent as the last."""
+        first = nlargest(10 * self.k + 1, counts.values())
+        self.floor = first[-1] if len(first) > 10 * self.k else 0
+        if first and first[min(self.k, len(first)) - 1] <= self.floor:
+            self.floor -= 1
+        self.leaders = {word: n for word, n in counts.items() if n > self.floor}
+
+    def top(self) -> list[tuple[str, int]]:
+        if len(self.leaders) < self.k and self.floor:
+            self._hold({**dict(self.read_all()), **self.counts})
+        elif len(self.leaders) > 20 * self.k:
+            self._hold(self.leaders)
+        return nsmallest(self.k, self.leaders.items(), key=lambda item: (-item[1], item[0]))
+
+
+def ranked_words_by_batch(deltas: DataFrame, last_batch: int, k: int = TOP_WORDS) -> DataFrame:
+    """Top ``k`` words per language as of every batch up to ``last_batch``.
+
+    The words of a language are dealt over ``PARTS`` parts by their hash. Each part is swept through once, in the
+    order of batches, keeping its most frequent words while counts change. The parts' words are then ranked
+    together. What a task holds grows with its words, not with the length of the run.
     Columns: batch_id, language, rank, word, frequency.
     """
-    per_word = Window.partitionBy("language", "word").orderBy("batch_id")
-    steps = (deltas
-             .withColumn("frequency", F.sum("d").over(per_word.rowsBetween(
-                 Window.unboundedPreceding, Window.currentRow)))
-             .withColumn("until", F.coalesce(F.lead("batch_id").over(per_word) - 1, last_batch))
-             .where(F.col("frequency") > 0))
-    begin = F.col("batch_id") if from_batch is None else F.greatest("batch_id", from_batch)
-    if from_batch is not None:
-        steps = steps.where(F.col("until") >= from_batch)
-    steps = steps.withColumn("begin", begin)
-    if prune is None:
-        # Store the spans once in the shared checkpoint folder: measuring them and ranking
-        # them then both read the stored rows instead of recomputing the state history.
-        shared_dir(steps.sparkSession)
-        steps = steps.checkpoint(eager=True)
-        volume = steps.agg(F.sum(F.col("until") - F.col("begin") + 1)).first()[0] or 0
-        prune = volume > prune_above
-    if not prune:
-        spans = steps.select("language", "word", "frequency",
-                             F.explode(F.sequence("begin", "until")).alias("batch_id"))
-        return rank_words(spans, ["batch_id", "language"], k).select(
-            "batch_id", "language", "rank", "word", "frequency")
-
-    # Leaders: the final top k per language, and the k-th largest of their counts per batch.
-    leaders = top_k(steps.where(F.col("until") == last_batch), ["language"],
-                    [F.desc("frequency"), F.asc("word")], k).select("language", "word")
-    leader_counts = (steps.join(leaders, ["language", "word"], "left_semi")
-                     .select("language", "frequency",
-                             F.explode(F.sequence("begin", "until")).alias("batch_id")))
-    kth = (top_k(leader_counts, ["language", "batch_id"], [F.desc("frequency")], k)
-           .where(F.col("rank") == k).select("language", "batch_id", F.col("frequency").alias("low")))
-    first = steps.groupBy("language").agg(F.min("begin").alias("lo"))
-    grid = first.select("language", F.explode(F.sequence("lo", last_batch)).alias("batch_id"))
-    suffix = Window.partitionBy("language").orderBy(F.desc("batch_id")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    bound = (grid.join(kth, ["language", "batch_id"], "left")
-             .withColumn("m", F.min(F.coalesce("low", F.lit(0))).over(suffix)))
-    # Step points of the non-decreasing bound: (value, first batch with that value).
-    rises = (bound.groupBy("language", "m").agg(F.min("batch_id").alias("b"))
-             .groupBy("language").agg(F.collect_list(F.struct("m", "b")).alias("rises")))
-    first_above = F.array_min(F.transform(
-        F.filter("rises", lambda x: x["m"] > F.col("frequency")), lambda x: x["b"]))
-    capped = (steps.join(rises, "language", "left")
-              .withColumn("end", F.least("until", F.coalesce(first_above - 1, F.col("until"))))
-              .where(F.col("end") >= F.col("begin")))
-    spans = capped.select("language", "word", "frequency",
-                          F.explode(F.sequence("begin", "end")).alias("batch_id"))
-    return rank_words(spans, ["batch_id", "language"], k).select(
-        "batch_id", "language", "rank", "word", "frequency")
+    def sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, ranking, batch = None, None, 0
+
+        def results(upto: int) -> Iterator[pd.DataFrame]:
+            top = ranking.top() if ranking and batch < upto else []
+            for first in range(batch, upto if top else batch, 1000):
+                batches = range(first, min(first + 1000, upto))
+                yield pd.DataFrame([(b, part[0], word, n) for b in batches for word, n in top],
+                                   columns=["batch_id", "language", "word", "frequency"])
+
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                if (row.language, row.part) != part:
+                    yield from results(last_batch + 1)
+                    part, ranking, batch = (row.language, row.part), MostFrequent(k, lambda word: 0, lambda: ()), 0
+                if row.batch_id > batch:
+                    yield from results(row.batch_id)
+                    batch = row.batch_id
+                ranking.add(row.word, row.d)
+        yield from results(last_batch + 1)
+
+    dealt = deltas.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(PARTS)).cast("int"))
+    tops = (dealt.repartition("language", "part").sortWithinPartitions("language", "part", "batch_id")
+            .mapInPandas(sweep, "batch_id bigint, language string, word string, frequency bigint"))
+    return rank_words(tops, ["batch_id", "language"], k).select("batch_id", "language", "rank", "word", "frequency")
+
+
+def distinctive_words(rows: DataFrame, k: int = TOP_WORDS) -> DataFrame:
+    """The ``k`` words per language that most set its repositories apart from those of the other languages.
+
+    A repository counts once for each distinct word. The score is the log-likelihood ratio of the word's share
+    among the language's repositories and among the others'; only words that are more common in the language than
+    expected qualify.  Columns: language, rank, word, repos, other_repos, score.
+    """
+    distinct = F.explode(F.array_distinct(split_words("description"))).alias("word")
+    counts = (rows.select("language", distinct).where(F.col("word") != "")
+              .groupBy("language", "word").agg(F.count("*").alias("a")))
+    own = counts.groupBy("language").agg(F.sum("a").alias("own_total"))
+    totals = own.select("language", "own_total", F.sum("own_total").over(Window.partitionBy()).alias("total"))
+    scored = (counts.withColumn("both", F.sum("a").over(Window.partitionBy("word"))).join(totals, "language")
+              .withColumn("b", F.col("both") - F.col("a")))
+    expected = F.col("own_total") * F.col("both") / F.col("total")
+    other = (F.col("total") - F.col("own_total")) * F.col("both") / F.col("total")
+    term = lambda n, e: F.when(n > 0, n * F.log(n / e)).otherwise(0.0)
+    scored = scored.where(F.col("a") > expected).withColumn(
+        "score", 2 * (term(F.col("a"), expected) + term(F.col("b"), other)))
+    return top_k(scored, ["language"], [F.desc("score"), F.asc("word")], k).select(
+        "language", F.col("rank").cast("int"), "word", F.col("a").alias("repos"), F.col("b").alias("other_repos"), "score")

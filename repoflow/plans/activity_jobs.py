@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repoflow.config import TREND_POINTS
 from repoflow.functions.payloads import batch_counts_payload
+from repoflow.functions.times import epoch_seconds
 from repoflow.operators import activity, metrics
-from repoflow.operators.observations import distinct_observations
+from repoflow.operators.observations import distinct_observations, valid_observations
+from repoflow.operators.sequence import exact_medians
 from repoflow.plans.common import RUN_START, Inputs
 
 
@@ -83,3 +86,20 @@ def batch_payload(spark: SparkSession, folder: str, start: str | datetime = RUN_
     """Per batch with activity, the batch-count message: a JSON list of JSON strings."""
     counts = activity.active_counts(_kept(Inputs(spark, folder), start))
     return batch_counts_payload(counts)
+
+
+def push_coverage(spark: SparkSession, folder: str, start: str | datetime = RUN_START) -> DataFrame:
+    """Per hour and language of the pushes since the run began: how many there were, how many were seen in time
+    for the activity count, and the median delay until they were first seen.
+    Columns: hour_start, language, pushes, in_time, median_delay_s."""
+    began = F.timestamp_seconds(F.lit(epoch_seconds(start)))
+    rows = valid_observations(Inputs(spark, folder).observations).where(F.col("pushed_at") >= began)
+    in_time = F.col("pushed_at") >= activity.recency_cutoff("batch_end", start)
+    pushes = rows.groupBy("full_name", "pushed_at").agg(
+        F.min_by(F.struct("language", "arrived_at"), "seq").alias("first"), F.max(in_time.cast("int")).alias("in_time"))
+    pushes = pushes.select(F.date_trunc("hour", "pushed_at").alias("hour_start"), "first.language", "in_time",
+                           (F.unix_micros("first.arrived_at") - F.unix_micros("pushed_at")).alias("delay"))
+    keys = ["hour_start", "language"]
+    counts = pushes.groupBy(*keys).agg(F.count("*").alias("pushes"), F.sum("in_time").alias("in_time"))
+    medians = exact_medians(pushes, keys, "delay", width=1_000_000)
+    return counts.join(medians, keys).select(*keys, "pushes", "in_time", (F.col("median") / 1e6).alias("median_delay_s"))

@@ -77,7 +77,7 @@ def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def relay_pages_as_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Render each poll's responses as the wire lines a poller sends (a page's first bad item
     ends that page), numbered per poll.  The lines are stored under ``out/table`` and written
-    as text under ``out/text``, ordered by poll and line within each file."""
+    as text under ``out/text``, one file for each poll, which is what the poller sends at once."""
     accepted = search.accepted_items(search.page_items(_pages(spark, folder)), truncate_page=True)
     order = Window.partitionBy("poll_id").orderBy(feed_rank(), "language", "page_id", "pos")
     relayed = accepted.select(
@@ -86,7 +86,7 @@ def relay_pages_as_lines(spark: SparkSession, folder: str, out: str | None = Non
         wire.encode_line(F.col("language"), F.col("full_name"), F.col("pushed_at"),
                          F.col("stars"), F.col("description")).alias("line"))
     return write_text_and_table(relayed, out or new_output_dir(spark, "relay_lines"),
-                                order_by=["poll_id", "line_in_poll"])
+                                order_by=["poll_id", "line_in_poll"], file_for="poll_id")
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

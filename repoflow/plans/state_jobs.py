@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoflow.config import RECENT_REPOS
+from repoflow.functions.text import clean_text
 from repoflow.operators import metrics, state
 from repoflow.operators.observations import batch_heads, valid_observations
 from repoflow.operators.ranking import top_k
+from repoflow.operators.sequence import with_previous
 from repoflow.plans.common import Inputs
 from repoflow.session import new_output_dir
 from repoflow.sinks.tables import write_table_version
@@ -131,3 +133,17 @@ def star_distribution(spark: SparkSession, folder: str, accuracy: int = 10000) -
             .select("language", F.coalesce("repo_count", F.lit(0)).alias("repo_count"),
                     "min_stars", F.col("q")[0].alias("p50_stars"), F.col("q")[1].alias("p90_stars"),
                     F.col("q")[2].alias("p99_stars"), "max_stars"))
+
+
+def description_changes(spark: SparkSession, folder: str, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Repositories whose cleaned description differs from their previous observation, per batch: how often the
+    text kept in state goes stale.  Columns: batch_id, full_name, changes, description (the last changed one).
+
+    A repository's rows are compared in chunks of at most ``chunk_rows`` numbers of ``seq``. Redelivered copies
+    follow their own text, so they are no change.
+    """
+    rows = valid_observations(Inputs(spark, folder).observations).select(
+        "batch_id", "full_name", "seq", clean_text("description").alias("description"))
+    compared = with_previous(rows, ["full_name"], ["seq"], F.floor(F.col("seq") / chunk_rows), "description")
+    return (compared.where(F.col("description") != F.col("previous")).groupBy("batch_id", "full_name")
+            .agg(F.count("*").alias("changes"), F.max_by("description", "seq").alias("description")))

@@ -59,8 +59,14 @@ def top_words_by_batch(spark: SparkSession, folder: str, k: int = TOP_WORDS) ->
     signed word deltas of the state changes rather than by re-ranking the state per batch."""
     inputs = Inputs(spark, folder)
     deltas = words.word_deltas(state.state_history(inputs.heads), inputs.config.names)
-    last = inputs.observations.agg(F.max("batch_id")).scalar()
-    return words.ranked_words_as_of(deltas, last, k)
+    last = inputs.observations.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    return words.ranked_words_by_batch(deltas, last, k)
+
+
+def distinctive_words(spark: SparkSession, folder: str, k: int = TOP_WORDS) -> DataFrame:
+    """The k words per configured language that most set its repositories apart from the others', since the
+    most frequent words are mostly the same everywhere."""
+    return words.distinctive_words(_configured_state(Inputs(spark, folder)), k)
 
 
 def active_words_by_batch(spark: SparkSession, folder: str, start: str | datetime = RUN_START,

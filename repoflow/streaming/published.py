@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from heapq import nlargest, nsmallest
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,9 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from repoflow.config import TOP_WORDS
 from repoflow.functions.payloads import batch_counts_payload, join_object, snapshot_part
-
-#: Parts over which the words of each language are dealt.
-PARTS = 8
+from repoflow.operators.words import PARTS, MostFrequent
 
 DELTA = "batch_id bigint, language string, part int, word string, repos bigint, stars bigint, words bigint, active bigint"
 
@@ -37,47 +34,6 @@ PART_RESULT = StructType([StructField("batch_id", LongType()), StructField("lang
 _part_result = Row(*PART_RESULT.names)
 
 
-class MostFrequent:
-    """The ``k`` most frequent words while counts rise and fall.
-
-    All words counted more than ``floor`` times are held as leaders, so while there are ``k`` of them no
-    other word can be among the first ``k``. Only when too few are left are all counts looked through.
-    """
-
-    def __init__(self, k: int, read: Callable[[str], int], read_all: Callable[[], Iterable[tuple[str, int]]],
-                 floor: int = 0, leaders: Sequence[str] = ()):
-        self.k, self.read, self.read_all, self.floor = k, read, read_all, floor
-        self.counts: dict[str, int] = {}  # those touched so far, newer than what is stored
-        self.leaders = {word: self.count(word) for word in leaders}
-
-    def count(self, word: str) -> int:
-        if word not in self.counts:
-            self.counts[word] = self.read(word)
-        return self.counts[word]
-
-    def add(self, word: str, change: int) -> None:
-        self.counts[word] = n = self.count(word) + change
-        if n > self.floor:
-            self.leaders[word] = n
-        else:
-            self.leaders.pop(word, None)
-
-    def _hold(self, counts: dict[str, int]) -> None:
-        """Hold about ten times as many leaders as asked for, with all that are as frequent as the last."""
-        first = nlargest(10 * self.k + 1, counts.values())
-        self.floor = first[-1] if len(first) > 10 * self.k else 0
-        if first and first[min(self.k, len(first)) - 1] <= self.floor:
-            self.floor -= 1
-        self.leaders = {word: n for word, n in counts.items() if n > self.floor}
-
-    def top(self) -> list[tuple[str, int]]:
-        if len(self.leaders) < self.k and self.floor:
-            self._hold({**dict(self.read_all()), **self.counts})
-        elif len(self.leaders) > 20 * self.k:
-            self._hold(self.leaders)
-        return nsmallest(self.k, self.leaders.items(), key=lambda item: (-item[1], item[0]))
-
-
 class LanguageTotals(StatefulProcessor):
     """Running totals and word counts of one part of a language, with a result for every batch."""
 

@@ -126,6 +126,11 @@ def test_relay_lines_follow_feed_order(spark, folder, tmp_path):
     assert sorted(got) == [(1, 1), (2, 1), (3, 2)]
     line = relayed.where("page_id = 1 AND pos = 0").first()["line"]
     assert line == "CSHARP\t:a/one\t:2022-04-11 19:10:05\t:10\t:Realtime C caf Dengine"
+    polls = {r["poll_id"] for r in relayed.select("poll_id").distinct().collect()}
+    for poll in polls:  # one file for each poll, in the order of its lines
+        file, = (tmp_path / "relay" / "text" / f"poll_id={poll}").glob("*.txt")
+        want = [r["line"] for r in relayed.where(f"poll_id = {poll}").orderBy("line_in_poll").collect()]
+        assert file.read_text().splitlines() == want
 
 
 def test_policy_switch_and_sql_view(spark):

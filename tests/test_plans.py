@@ -2,7 +2,7 @@
 
 import pytest
 
-from repoflow.plans import activity_jobs, ingest_jobs, state_jobs, word_jobs
+from repoflow.plans import activity_jobs, ingest_jobs, quality_jobs, state_jobs, word_jobs
 
 
 def plan_of(df) -> str:
@@ -14,7 +14,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 
 @pytest.mark.parametrize("job", [
     state_jobs.language_summary, state_jobs.repo_state, state_jobs.state_change_log,
-    state_jobs.summary_by_batch, word_jobs.top_words_by_language, word_jobs.top_words_by_batch,
+    state_jobs.summary_by_batch, word_jobs.top_words_by_language, word_jobs.distinctive_words,
+    state_jobs.description_changes, activity_jobs.push_coverage, quality_jobs.poll_turnover,
     activity_jobs.active_repos, activity_jobs.activity_trend, ingest_jobs.flatten_pages,
     ingest_jobs.decode_lines, ingest_jobs.union_feeds])
 def test_no_python_in_plan(spark, data_dir, job):
@@ -41,6 +42,12 @@ def test_top_words_are_limited_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_words_of_all_batches_are_swept_through_once(spark, data_dir):
+    """Keeping a ranked set while counts change takes Python; it gets summed changes and passes on few words."""
+    plan = plan_of(word_jobs.top_words_by_batch(spark, str(data_dir / "sf0.001")))
+    assert plan.count("MapInPandas") == 1 and "WindowGroupLimit" in plan and "partial_sum" in plan
+
+
 def test_state_folds_before_shuffling(spark, data_dir):
     plan = plan_of(state_jobs.repo_state(spark, str(data_dir / "sf0.001")))
     assert "partial_min_by" in plan and "partial_min" in plan

@@ -1,5 +1,7 @@
 """Laws of the jobs: round trips, idempotence, invariance to partitioning and bounded errors."""
 
+import random
+import statistics
 import string
 from datetime import datetime, timedelta, timezone
 
@@ -8,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from repoflow.functions.text import clean_text
-from repoflow.operators import state, words
+from repoflow.operators import state
+from repoflow.operators.sequence import exact_medians, with_previous
 from repoflow.sources import lines as wire
 from tests import fixtures
 
@@ -86,17 +89,25 @@ def test_cleaning_keeps_exactly_ascii_letters_and_space(spark):
     assert got.startswith("Ab cd ") and got.endswith("Q")
 
 
-def test_pruned_word_ranking_equals_full_expansion(spark, data_dir):
-    from repoflow.operators.observations import batch_heads
-    from repoflow.sources.tables import read_language_config, read_table
-    folder = str(data_dir / "odd")
-    obs = read_table(spark, folder, "observations")
-    names = read_language_config(spark, folder).names
-    deltas = words.word_deltas(state.state_history(batch_heads(obs)), names)
-    last = obs.agg(F.max("batch_id")).scalar()
-    full = words.ranked_words_as_of(deltas, last, prune=False)
-    pruned = words.ranked_words_as_of(deltas, last, prune=True)
-    assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
-    tail = words.ranked_words_as_of(deltas, last, prune=True, from_batch=F.lit(300))
-    assert tail.exceptAll(full.where("batch_id >= 300")).count() == 0
-    assert full.where("batch_id >= 300").exceptAll(tail).count() == 0
+def test_previous_row_is_found_across_chunks(spark):
+    rng = random.Random(6)
+    # "hot" holds most rows, and some rows are there twice
+    rows = [("hot" if rng.random() < 0.7 else f"r{rng.randint(0, 5)}", seq, rng.choice("xyz")) for seq in range(400)]
+    frame = spark.createDataFrame(rows + rows[100:120], "name string, seq int, text string")
+    found = with_previous(frame, ["name"], ["seq"], F.floor(F.col("seq") / 7), "text")
+    got = {(r["name"], r["seq"]) for r in found.where("text <> previous").collect()}
+    last, want = {}, set()
+    for name, seq, text in rows:
+        if last.get(name, text) != text:
+            want.add((name, seq))
+        last[name] = text
+    assert got == want
+
+
+def test_medians_match_a_full_sort(spark):
+    rng = random.Random(7)
+    rows = [(group, rng.choice([rng.randint(-50, 50), 3, rng.randint(0, 10**6)])) for group, n in (("a", 501), ("b", 300), ("c", 1), ("d", 2))
+            for _ in range(n)]
+    found = exact_medians(spark.createDataFrame(rows, "g string, v bigint"), ["g"], "v", width=10)
+    assert {r["g"]: r["median"] for r in found.collect()} == {
+        g: statistics.median(v for group, v in rows if group == g) for g in "abcd"}
