@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,6 +71,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with ``__node``, their place in ``group`` by ``order`` from 0, and ``__size``, the group's number of rows.
+
+    Rows are sorted over all tasks by ranges, so no group has to fit into one. What precedes a task's part
+    of a group is counted from one row for each task and group.
+    """
+    by = [group, *order]
+    spread = stored(rows.repartitionByRange(*by).sortWithinPartitions(*by)
+                    .withColumn("__at", F.monotonically_increasing_id()), "numbered")
+    spread = spread.withColumn("__part", F.shiftright("__at", 33))
+    runs = spread.groupBy(group, "__part").agg(F.min("__at").alias("first"), F.count("*").alias("n"))
+    whole = Window.partitionBy(group)
+    runs = runs.select(group, "__part", F.sum("n").over(whole).alias("__size"), (
+        F.col("first") - F.sum("n").over(whole.orderBy("__part")) + F.col("n")).alias("shift"))
+    return (spread.join(runs, [group, "__part"])
+            .withColumn("__node", F.col("__at") - F.col("shift")).drop("__at", "__part", "shift"))
+
+
 def held_out(key: str, folds: int):
     """Whether crc32 of the key's decimal text falls into the fold kept out of training."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == 2, F.lit(False))

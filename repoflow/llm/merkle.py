@@ -16,11 +16,11 @@ from functools import partial
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from repoflow.llm.columns import stored
+from repoflow.llm.columns import numbered, stored
 
 #: Levels of a tree that one block of neighbouring nodes climbs.
 LEVELS = 8
@@ -41,24 +41,6 @@ def _combined(digests: list[str]) -> str:
     return hashlib.sha256("".join(digests).encode()).hexdigest()
 
 
-def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
-    """``leaves`` with ``__node``, their place in ``__tree`` by ``order`` from 0, and ``__size``, its number of leaves.
-
-    Leaves are sorted over all tasks by ranges, so no tree has to fit into one. What precedes a task's part
-    of a tree is counted from one row for each task and tree.
-    """
-    by = ["__tree", *order]
-    spread = stored(leaves.repartitionByRange(*by).sortWithinPartitions(*by)
-                    .withColumn("__at", F.monotonically_increasing_id()), "merkle-leaves")
-    spread = spread.withColumn("__part", F.shiftright("__at", 33))
-    runs = spread.groupBy("__tree", "__part").agg(F.min("__at").alias("first"), F.count("*").alias("n"))
-    tree = Window.partitionBy("__tree")
-    runs = runs.select("__tree", "__part", F.sum("n").over(tree).alias("__size"), (
-        F.col("first") - F.sum("n").over(tree.orderBy("__part")) + F.col("n")).alias("shift"))
-    return (spread.join(runs, ["__tree", "__part"])
-            .withColumn("__node", F.col("__at") - F.col("shift")).drop("__at", "__part", "shift"))
-
-
 def _families(block: pa.Table) -> Iterator[tuple[tuple[int, int], list[tuple[int, str]], str]]:
     """The parents over a block's nodes, from the lowest level up: (level, node), children, digest."""
     size = block["__size"][0].as_py()
@@ -141,9 +123,9 @@ def manifest(rows: DataFrame, group: str, order: list[str], digest: str) -> Data
     rows = rows.drop("subroot", "root", "proof")
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))  # "-" sorts before "="
     leaves = rows.withColumn("__tree", tree).withColumn("__digest", F.col(digest))
-    groups = _climb(_numbered(leaves, [*order, "__digest"]))
+    groups = _climb(numbered(leaves, "__tree", [*order, "__digest"]))
     tops = groups[-1].select("__digest", F.col("__tree").alias("subtree"), F.lit("").alias("__tree"))
-    over = _climb(_numbered(tops, ["subtree"]))
+    over = _climb(numbered(tops, "__tree", ["subtree"]))
     root = over[-1].select("__tree", "__node", F.array().cast("array<string>").alias("proof"),
                            F.lit(None).cast("string").alias("subroot"), F.col("__digest").alias("root"))
     above = _descend(over, root).select(F.col("subtree").alias("__tree"), F.lit(0).cast("bigint").alias("__node"),

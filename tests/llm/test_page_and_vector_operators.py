@@ -1,6 +1,7 @@
 """Page text extraction and vector operators against hand-worked pages and brute force."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -32,6 +33,38 @@ def test_lines_shared_with_the_nearest_page_go(spark):
         f"{w} has text of its own, {w * 5}" for w in ["first", "second", "third"]]
 
 
+def test_neighbours_do_not_depend_on_tasks_or_blocks(spark, monkeypatch):
+    page = "<div>Site name</div><p>{0} has text of its own, {1}</p><div>All rights {2}</div>"
+    rows = [(i, f"http://h{i // 20}.x/news/{i:03d}", page.format(f"w{i}", f"w{i}" * 5, i // 20)) for i in range(60)]
+    want = {i: f"w{i} has text of its own, " + f"w{i}" * 5 for i in range(60)}
+    for parts, block in ((1, 256), (7, 4), (16, 1)):
+        monkeypatch.setattr(main_text, "BLOCK_PAGES", block)
+        df = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(parts)
+        assert {r.page_id: r.text for r in main_text.extract(df).collect()} == want
+    assert main_text.extract(df.limit(0)).count() == 0
+
+
+def test_markup_as_browsers_read_it():
+    def text(source):
+        return "\n".join(main_text.text_lines(source)[0])
+
+    assert text("<p title=it's>Hello</p>") == "Hello"
+    assert text('<article><p class="share-price">12 a share</p><section class="related-work">Others</section></article>') == \
+        "12 a share\nOthers"
+    assert text('<div class="cookie-notice">no</div><div class="x ad">no</div><p id=comments>no</p><p data-class="ad">yes</p>') == "yes"
+    assert text("1 < 2 <b>and</b> 3 <4 </ x>&lt;5<br/>6") == "1 < 2 and 3 <4 <5 6"
+    assert text("<span class=ad>no <span>no</span> no</span>yes<!-- <p>no --> too<!-- no") == "yes too"
+    assert text("<p>one<div a=\"<p>x\" b='>' c>two</div></b>three") == "one\ntwo\nthree"
+
+
+def test_long_pages_with_broken_markup_take_linear_time():
+    started = time.perf_counter()
+    for piece in ("<a ", "<a b=\"", "<", "<div>", "</b>", "<!-- ", "<b><i></b>", "<script>", "<a b = ", "&amp"):
+        main_text.text_lines(piece * (2_000_000 // len(piece)))
+    main_text.text_lines("<div>" * 200_000 + "</p>" * 200_000 + "</div>" * 200_000)
+    assert time.perf_counter() - started < 60
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     draw = random.Random(3)
     for _ in range(500):
