@@ -15,6 +15,13 @@ from repoflow.session import new_output_dir
 
 #: Bytes of text worked on at once, so that numpy's temporary arrays stay small.
 SLICE_BYTES = 1 << 21
+#: Bytes of rows that Spark sends to Python at once. Executors and their Python workers hold several such batches.
+BATCH_BYTES = 1 << 22
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Bound batches by their bytes: ten thousand texts, Spark's usual bound, may take any amount of memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +51,7 @@ def append_columns(df: DataFrame, inputs: list[str], schema: str,
     ``start`` runs once a task and returns a function from Arrow arrays to a list of arrays. Columns
     of ``df`` named like new ones (in any case) are replaced. Python gets each column once.
     """
+    send_small_batches(df.sparkSession)
     new = StructType.fromDDL(schema)
     kept = [c for c in df.columns if c.lower() not in {f.name.lower() for f in new}]
     sent = kept + [c for c in inputs if c not in kept]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repoflow.llm.byte_bpe import RecentRuns
-from repoflow.llm.columns import stored
+from repoflow.llm.columns import send_small_batches, stored
 
 LENGTH = 2048
 END = 1
@@ -129,6 +129,7 @@ def cut(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id"
     schema = "row bigint, doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
     schema += ", ids array<int>" if keep_ids else ""
     names = StructType.fromDDL(schema).names
+    send_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repoflow.llm.columns import SLICE_BYTES, append_columns, slices, stored, text_bytes
+from repoflow.llm.columns import SLICE_BYTES, append_columns, send_small_batches, slices, stored, text_bytes
 
 LENGTH = 400
 #: Bytes hashed to choose a sample; at most half the length keeps runs of windows long.
@@ -121,6 +121,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", len
                    sample: int = SAMPLE) -> DataFrame:
     """The spans covered by strings of ``length`` bytes that also start anywhere else: doc, content and
     ``spans``, a list of [from, to) pairs that may overlap. Texts without such a string are left out."""
+    send_small_batches(docs.sparkSession)
     sample = min(sample, length // 2)
 
     def sampled(batches):
