@@ -150,3 +150,24 @@ def hourly_activity(observations: DataFrame) -> DataFrame:
     return (windowed.where(F.col("pushed_at") >= F.col("hour_start"))
             .groupBy("hour_start", "language")
             .agg(F.count_distinct("full_name").alias("repo_count")))
+
+
+def push_retention(observations: DataFrame, start: str | datetime) -> DataFrame:
+    """How many of the repositories first pushed to in an hour are pushed to again in each later hour.
+
+    Pushes before ``start`` don't count.  A repository belongs to the hour and the feed of its earliest push.  Rows are
+    folded to one per repository and hour before repositories are looked at as a whole.
+    Columns: first_hour, language, hours_later, repos, group_repos (all repositories of that hour and language).
+    """
+    began = F.timestamp_seconds(F.lit(epoch_seconds(start)))
+    rows = valid_observations(observations).where(F.col("pushed_at") >= began)
+    hours = rows.groupBy("full_name", F.date_trunc("hour", "pushed_at").alias("hour")).agg(
+        F.min(F.struct("pushed_at", "seq", "language")).alias("first"))
+    hours = hours.withColumn("first", F.min("first").over(Window.partitionBy("full_name")))
+    first_hour = F.date_trunc("hour", "first.pushed_at")
+    later = ((F.unix_seconds("hour") - F.unix_seconds(first_hour)) / 3600).cast("int")
+    counts = hours.groupBy(first_hour.alias("first_hour"), "first.language", later.alias("hours_later")).agg(
+        F.count("*").alias("repos"))
+    # Every repository is pushed to in its first hour, so that hour's count is the size of the group.
+    group = F.max(F.when(F.col("hours_later") == 0, F.col("repos"))).over(Window.partitionBy("first_hour", "language"))
+    return counts.withColumn("group_repos", group)

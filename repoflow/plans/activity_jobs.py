@@ -103,3 +103,9 @@ def push_coverage(spark: SparkSession, folder: str, start: str | datetime = RUN_
     counts = pushes.groupBy(*keys).agg(F.count("*").alias("pushes"), F.sum("in_time").alias("in_time"))
     medians = exact_medians(pushes, keys, "delay", width=1_000_000)
     return counts.join(medians, keys).select(*keys, "pushes", "in_time", (F.col("median") / 1e6).alias("median_delay_s"))
+
+
+def push_retention(spark: SparkSession, folder: str, start: str | datetime = RUN_START) -> DataFrame:
+    """Per hour of first push and language, repositories pushed to again in later hours: lasting projects or one-off
+    pushes."""
+    return activity.push_retention(Inputs(spark, folder).observations, start)

@@ -44,3 +44,9 @@ def dashboard_trend_from_posts(spark: SparkSession, folder: str) -> DataFrame:
 def trend_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, the batches whose activity point is missing from the trend."""
     return dashboard.trend_gaps(_posts(spark, folder))
+
+
+def run_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every run's final results and total activity per language, so that runs can be compared, written as a new
+    version of the archive under ``out``."""
+    return write_table_version(dashboard.run_archive(_posts(spark, folder)), out or new_output_dir(spark, "run_archive"))

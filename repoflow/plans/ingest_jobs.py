@@ -153,3 +153,9 @@ def dedup_observations(spark: SparkSession, folder: str, out: str | None = None)
     written = write_table_version(compact, root, partition_by=["batch_id"])
     return written.select("seq", F.col("batch_id").cast("bigint"), "arrived_at", "language",
                           "full_name", "pushed_at", "stars", "description")
+
+
+def repo_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Catalogue of all repositories in landed responses under their permanent id, with the fields that observations
+    drop, written as a new version of the catalogue under ``out``."""
+    return write_table_version(search.repository_catalog(_pages(spark, folder)), out or new_output_dir(spark, "repo_catalog"))

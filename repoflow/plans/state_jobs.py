@@ -108,6 +108,19 @@ def recently_updated(spark: SparkSession, folder: str, n: int = RECENT_REPOS) ->
     return ranked.select("language", F.col("rank").cast("int"), "full_name", "pushed_at", "stars")
 
 
+def star_gainers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Per configured language, the n repositories that gained the most stars between their first and latest row: what
+    is trending.  A repository counts under its latest row's language.
+    Columns: language, rank, full_name, gained, stars."""
+    inputs = Inputs(spark, folder)
+    repos = valid_observations(inputs.observations).groupBy("full_name").agg(
+        F.min_by("stars", "seq").alias("first"), F.max_by(F.struct("language", "stars"), "seq").alias("r"))
+    gains = repos.select("r.language", "full_name", (F.col("r.stars") - F.col("first")).alias("gained"), "r.stars")
+    gains = gains.where((F.col("gained") > 0) & F.col("language").isin(inputs.config.names))
+    ranked = top_k(gains, ["language"], [F.desc("gained"), F.asc("full_name")], n)
+    return ranked.select("language", F.col("rank").cast("int"), "full_name", "gained", "stars")
+
+
 def approx_repo_counts(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct repositories per feed label over all valid rows (HyperLogLog++,
     relative standard deviation ``rsd``); a repository seen in two feeds counts in both."""
