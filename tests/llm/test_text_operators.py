@@ -1,6 +1,8 @@
 """Text operators against brute-force versions, exact round trips and held-out accuracy on small rows."""
 
+import functools
 import hashlib
+import math
 import os
 import random
 import re
@@ -151,6 +153,61 @@ def test_text_scores_count_tokens(spark):
     assert all(r.score < 0 for r in rows.values())
 
 
+def plain_tree_score(training: list[bytes], text: bytes, depth: int = 7) -> float:
+    """log10 probability of ``text`` by walking down from the root for every decision, with counts in dictionaries."""
+    def decisions(data):
+        padded = b" " * depth + data
+        for i, byte in enumerate(data):
+            bits = f"{byte:08b}"
+            for b in range(8):
+                yield padded[i:i + depth], bits[:b], int(bits[b])
+
+    counts, longer = {}, {}
+    for context, before, bit in (d for t in training for d in decisions(t)):
+        for n in range(depth + 1):
+            own = context[depth - n:]
+            counts.setdefault((own, before), [0, 0])[bit] += 1
+            if n:
+                longer.setdefault((own[1:], before), set()).add(own)
+
+    def block(zeros, ones):
+        estimate = 1.0
+        for i in range(zeros):
+            estimate *= (i + 0.5) / (i + 1)
+        for i in range(ones):
+            estimate *= (i + 0.5) / (zeros + i + 1)
+        return estimate / 2 + ((zeros == 0) + (ones == 0)) / 4
+
+    @functools.cache
+    def coded(own, before):
+        alone = block(*counts[own, before])
+        if len(own) == depth:
+            return alone
+        return (alone + math.prod(coded(c, before) for c in longer[own, before])) / 2
+
+    def chance(context, before, bit, n=0):
+        own = context[depth - n:]
+        seen = counts.get((own, before), [0, 0])
+        if n and not sum(seen):
+            return None
+        estimate = block(seen[0] + 1 - bit, seen[1] + bit) / block(*seen)
+        below = chance(context, before, bit, n + 1) if n < depth else None
+        if below is None:
+            return estimate
+        share = block(*seen) / 2 / coded(own, before)
+        return share * estimate + (1 - share) * below
+
+    return sum(math.log10(chance(*d)) for d in decisions(text))
+
+
+def test_text_scores_equal_a_plain_context_tree_model(spark):
+    texts = ["Red fox  sat", "red fox ran off", "an old red ox", "é\tox", None, "red foxes", "zq 9", "", "fox " * 9]
+    rows = context_trees.scores(table(spark, texts).withColumn("training", F.col("doc_id") < 5)).collect()
+    spelled = [b" ".join([*re.findall(rb"[^ \t-\r]+", (t or "").encode().lower()), b"\n"]) for t in texts]
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(
+        {i: plain_tree_score(spelled[:5], t) for i, t in enumerate(spelled)}, rel=1e-6)
+
+
 def test_text_scores_know_word_order(spark):
     docs = table(spark, ["red fox sat by old oak"] * 20 + ["red fox sat by old oak", "oak old by sat fox red"])
     rows = {r.doc_id: r for r in context_trees.scores(docs.withColumn("training", F.col("doc_id") < 20)).collect()}
