@@ -8,9 +8,10 @@ most frequent words; the parts of a language are merged when a micro-batch is wr
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,7 +23,11 @@ from repoflow.config import TOP_WORDS
 from repoflow.functions.payloads import batch_counts_payload, join_object, snapshot_part
 from repoflow.operators.words import PARTS, MostFrequent
 
-DELTA = "batch_id bigint, language string, part int, word string, repos bigint, stars bigint, words bigint, active bigint"
+#: Sums that a task holds before it hands them on.
+HELD_SUMS = 500_000
+
+DELTA = ("batch_id bigint, language string, part int, repos bigint, stars bigint, active bigint, "
+         "words array<string>, changes array<bigint>")
 
 TOTALS = StructType([StructField(n, LongType()) for n in ("repos", "stars", "active", "floor", "last_batch")]
                     + [StructField("leaders", ArrayType(StringType()))])
@@ -49,19 +54,22 @@ class LanguageTotals(StatefulProcessor):
         return found[0] if found else 0
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        batches = defaultdict(list)
-        for row in rows:
-            batches[row.batch_id].append(row)
+        batches = defaultdict(lambda: ([0, 0, 0], defaultdict(int)))  # summed, as many tasks send the same words
+        for batch, _, _, *totals, words, changes in rows:
+            sums, counts = batches[batch]
+            for i, change in enumerate(totals):
+                sums[i] += change
+            for word, change in zip(words, changes):
+                counts[word] += change
         repos, stars, running, floor, last, leaders = self.totals.get() or (0, 0, 0, 0, None, [])
         ranking = MostFrequent(self.k, self._read, lambda: ((w[0], n[0]) for w, n in self.word_counts.iterator()),
                                floor, leaders)
         for batch in sorted(batches):
-            active = 0
-            for row in batches[batch]:
-                repos, stars, active = repos + row.repos, stars + row.stars, active + row.active
-                if row.word and row.words:
-                    ranking.add(row.word, row.words)
-            running += active
+            (more_repos, more_stars, active), counts = batches.pop(batch)
+            repos, stars, running = repos + more_repos, stars + more_stars, running + active
+            for word, change in counts.items():
+                if change:
+                    ranking.add(word, change)
             if last is None or batch > last:
                 top = ranking.top()
                 yield _part_result(batch, key[0], repos, stars, active, running, [w for w, _ in top], [n for _, n in top])
@@ -78,29 +86,45 @@ class LanguageTotals(StatefulProcessor):
 
 
 def _deltas(languages: Sequence[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Steps as changes of totals and word counts, summed within each task."""
+    """Steps as changes of totals and word counts, summed within each task as far as ``HELD_SUMS`` allows."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[tuple, Counter] = defaultdict(Counter)
+        totals, words = defaultdict(lambda: [0, 0, 0]), defaultdict(int)
+
+        def summed() -> pd.DataFrame:
+            """One row for each batch, language and part."""
+            parts = {key: (*sums, [], []) for key, sums in totals.items()}
+            for (batch, language, word), n in words.items():
+                if n:
+                    key = batch, language, zlib.crc32(word.encode()) % PARTS
+                    *_, own, changes = parts.setdefault(key, (0, 0, 0, [], []))
+                    own.append(word)
+                    changes.append(n)
+            totals.clear()
+            words.clear()
+            return pd.DataFrame([(*key, *values) for key, values in parts.items()], columns=[
+                "batch_id", "language", "part", "repos", "stars", "active", "words", "changes"])
+
         for frame in frames:
+            for key in product(frame["batch_id"].unique().tolist(), languages, range(PARTS)):
+                totals[key]  # every part has a result for every batch
             for step in frame.itertuples(index=False):
-                for language in languages:  # every part has a result for every batch
-                    for part in range(PARTS):
-                        sums[step.batch_id, language, part, ""]["repos"] += 0
                 if step.active_language is not None:
-                    sums[step.batch_id, step.active_language, 0, ""]["active"] += 1
+                    totals[step.batch_id, step.active_language, 0][2] += 1
                 if not step.changed:
                     continue
                 for sign, language, stars, text in ((1, step.language, step.stars, step.description),
                                                     (-1, step.old_language, step.old_stars, step.old_description)):
                     if language is None:
                         continue
-                    sums[step.batch_id, language, 0, ""].update(repos=sign, stars=sign * int(stars))
+                    total = totals[step.batch_id, language, 0]
+                    total[0] += sign
+                    total[1] += sign * int(stars)
                     for word in text.split(" "):
                         if word:
-                            part = zlib.crc32(word.encode()) % PARTS
-                            sums[step.batch_id, language, part, word]["words"] += sign
-        yield pd.DataFrame([(*key, n["repos"], n["stars"], n["words"], n["active"]) for key, n in sums.items()],
-                           columns=["batch_id", "language", "part", "word", "repos", "stars", "words", "active"])
+                            words[step.batch_id, language, word] += sign
+            if len(totals) + len(words) > HELD_SUMS:
+                yield summed()
+        yield summed()
     return count
 
 

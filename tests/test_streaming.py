@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from repoflow.operators import activity, metrics, state, words
@@ -13,9 +14,9 @@ from repoflow.plans import word_jobs
 from repoflow.sources import lines as wire
 from repoflow.sources.tables import (DASHBOARD_POST_SCHEMA, FEED_LINE_SCHEMA, OBSERVATION_SCHEMA, SEARCH_PAGE_SCHEMA,
                                      language_config)
-from repoflow.streaming import ingest, jobs
+from repoflow.streaming import ingest, jobs, published
 from repoflow.streaming.published import MostFrequent, Publisher, documents
-from repoflow.streaming.repositories import current_state, state_history
+from repoflow.streaming.repositories import STEP, current_state, state_history
 from repoflow.streaming.sources import table_stream, text_line_stream
 from tests import fixtures
 
@@ -99,6 +100,19 @@ def test_state_can_be_read_as_of_any_batch(spark, tmp_path):
         assert sorted(as_of.select(*state.STATE_COLUMNS).collect()) == sorted(want.collect())
 
 
+def test_a_task_holds_a_bounded_number_of_word_sums(monkeypatch):
+    monkeypatch.setattr(published, "HELD_SUMS", 50)
+    frames = [pd.DataFrame([(f"r{i}", 0, True, "PYTHON", 1, 2, f"w{i} {i}{j} all", None, None, None, None) for j in range(20)],
+                           columns=STEP.names, dtype=object) for i in range(10)]
+    parts = list(published._deltas(["PYTHON"])(iter(frames)))
+    assert len(parts) > 3 and max(p["words"].map(len).sum() for p in parts) < 100
+    counts = Counter()
+    for part in parts:
+        for words_, changes in zip(part["words"], part["changes"]):
+            counts.update(dict(zip(words_, changes)))
+    assert counts["all"] == 200 and counts["w3"] == 20 and sum(p["stars"].sum() for p in parts) == 400
+
+
 def test_raw_text_gives_the_same_results_as_tables(spark, tmp_path):
     lines = fixtures.feed_lines(spark)
     config = language_config(fixtures.languages(spark))
