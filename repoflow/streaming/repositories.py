@@ -1,19 +1,21 @@
-"""Repository state in Spark's state store: one entry for each repository, read and written by its key.
+"""Repository state in Spark's state store: one entry for each group of repositories, dealt by the hash of their names.
 
 Observations come in micro-batches of one or more whole batches (``batch_id``), in ascending order. For each
-repository and batch one *step* is produced: whether the kept row changed, what it was before, and under which
-language the repository counts as active in the batch. Everything else that the jobs publish follows from
-these steps. A batch that lands again finds its number already passed and produces nothing.
+repository and batch in which something happened one *step* is produced: whether the kept row changed, what it was
+before, and under which language the repository counts as active in the batch. Everything else that the jobs publish
+follows from these steps. A batch that lands again finds its number already passed and produces nothing.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
+from itertools import chain
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -23,9 +25,12 @@ from repoflow.functions.text import clean_text
 from repoflow.functions.times import epoch_seconds
 from repoflow.operators.observations import is_valid
 
-KEPT = StructType([StructField("pushed", LongType()), StructField("language", StringType()),
-                   StructField("stars", LongType()), StructField("description", StringType()),
-                   StructField("last_batch", LongType())])
+#: Groups of repositories. A call for a key of the state store costs about a millisecond, whatever it holds, so a
+#: group holds some thousand repositories of a large run. A checkpoint belongs to the number it was begun with.
+GROUPS = 4096
+
+#: A group's repositories as a JSON object: pushed, language, stars, description and last batch by name.
+KEPT = StructType([StructField("repositories", StringType())])
 
 STEP = StructType([StructField("full_name", StringType()), StructField("batch_id", LongType()),
                    StructField("changed", BooleanType()), StructField("language", StringType()),
@@ -33,7 +38,8 @@ STEP = StructType([StructField("full_name", StringType()), StructField("batch_id
                    StructField("description", StringType()), StructField("old_language", StringType()),
                    StructField("old_stars", LongType()), StructField("old_description", StringType()),
                    StructField("active_language", StringType())])
-_step = Row(*STEP.names)
+#: Columns of an observation as state takes it.
+ROW = ["full_name", "batch_id", "seq", "valid", "recent", "language", "pushed", "stars", "description"]
 
 
 def only_decisive(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,34 +59,50 @@ def only_decisive(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.reset_index(drop=True).loc[keep]
 
 
-class KeptRepository(StatefulProcessor):
-    """Within a batch the first row counts; across batches the smallest row is kept."""
+class KeptRepositories(StatefulProcessor):
+    """Within a batch the first row counts; across batches the smallest row is kept.
+
+    Steps without a change or activity are left out, but for one that makes their batch known.
+    """
 
     def init(self, handle) -> None:
         self.kept = handle.getValueState("kept", KEPT)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        batches = defaultdict(list)
-        for row in rows:
-            batches[row.batch_id].append(row)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        found = defaultdict(dict)  # by name and batch: the first valid row and the earliest recent push
+        for name, batch, seq, valid, recent, language, pushed, stars, description in chain.from_iterable(
+                frame[ROW].itertuples(index=False, name=None) for frame in rows):
+            head, active = found[name].get(batch, (None, None))
+            if valid and (head is None or seq < head[0]):
+                head = seq, (pushed, language, stars, description)
+            if valid and recent and (active is None or (-pushed, seq) > active[0]):
+                active = (-pushed, seq), language
+            found[name][batch] = head, active
         stored = self.kept.get()
-        now, last = (tuple(stored[:4]), stored[4]) if stored else ((None,) * 4, None)
-        for batch in sorted(b for b in batches if last is None or b > last):
-            valid = [r for r in batches[batch] if r.valid]
-            before, changed = now, False
-            if valid:
-                head = min(valid, key=lambda r: r.seq)
-                row = (head.pushed, head.language, head.stars, head.description)
-                if now[0] is None or row < now:
-                    now, changed = row, True
-            recent = [r for r in valid if r.recent]
-            active = max(recent, key=lambda r: (-r.pushed, r.seq)).language if recent else None
-            pushed, language, stars, description = now if changed else (None,) * 4
-            _, old_language, old_stars, old_description = before if changed else (None,) * 4
-            yield _step(key[0], batch, changed, language, pushed, stars, description,
-                        old_language, old_stars, old_description, active)
-            last = batch
-        self.kept.update((*now, last))
+        kept = json.loads(stored[0]) if stored else {}
+        steps, quiet, known = [], {}, set()
+        for name, batches in found.items():
+            *now, last = kept.get(name, (None,) * 5)
+            now = tuple(now)
+            for batch in sorted(b for b in batches if last is None or b > last):
+                head, active = batches[batch]
+                before, changed = now, head is not None and (now[0] is None or head[1] < now)
+                if changed:
+                    now = head[1]
+                if changed or active:
+                    known.add(batch)
+                    pushed, language, stars, description = now if changed else (None,) * 4
+                    _, old_language, old_stars, old_description = before if changed else (None,) * 4
+                    steps.append((name, batch, changed, language, pushed, stars, description,
+                                  old_language, old_stars, old_description, active[1] if active else None))
+                else:
+                    quiet[batch] = name
+                last = batch
+            kept[name] = (*now, last)
+        steps += [(quiet[batch], batch, False, *(None,) * 8) for batch in quiet.keys() - known]
+        self.kept.update((json.dumps(kept, ensure_ascii=False),))
+        if steps:
+            yield pd.DataFrame(steps, columns=STEP.names, dtype=object)
 
     def close(self) -> None:
         pass
@@ -101,8 +123,9 @@ def repository_steps(rows: DataFrame, start: str | datetime, clean: bool = True,
         F.coalesce("language", F.lit("")).alias("language"), pushed.alias("pushed"),
         F.coalesce("stars", F.lit(0)).alias("stars"),
         (clean_text("description") if clean else F.coalesce("description", F.lit(""))).alias("description"))
-    return (typed.mapInPandas(only_decisive, typed.schema).groupBy("full_name")
-            .transformWithState(KeptRepository(), STEP, "Append", "None"))
+    group = F.pmod(F.xxhash64("full_name"), F.lit(GROUPS)).cast("int")
+    return (typed.mapInPandas(only_decisive, typed.schema).withColumn("group", group).groupBy("group")
+            .transformWithStateInPandas(KeptRepositories(), STEP, "Append", "None"))
 
 
 def state_versions(steps: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from repoflow.sources.tables import (DASHBOARD_POST_SCHEMA, FEED_LINE_SCHEMA, OB
                                      language_config)
 from repoflow.streaming import ingest, jobs, published
 from repoflow.streaming.published import MostFrequent, Publisher, documents
-from repoflow.streaming.repositories import STEP, current_state, state_history
+from repoflow.streaming.repositories import GROUPS, STEP, current_state, state_history
 from repoflow.streaming.sources import table_stream, text_line_stream
 from tests import fixtures
 
@@ -100,6 +100,19 @@ def test_state_can_be_read_as_of_any_batch(spark, tmp_path):
         assert sorted(as_of.select(*state.STATE_COLUMNS).collect()) == sorted(want.collect())
 
 
+def test_state_has_few_keys_however_many_repositories(spark, tmp_path):
+    # Made-up repositories, several to each group.
+    rows = spark.range(3 * GROUPS).selectExpr(
+        "id AS seq", "0L AS batch_id", "timestamp'2026-03-02 06:00:00' AS arrived_at", "'PYTHON' AS language",
+        "concat('made-up/', id) AS full_name", "timestamp'2026-03-01 06:00:00' AS pushed_at", "id AS stars", "'' AS description")
+    landing, checkpoint, out = folders(tmp_path)
+    land(rows.select(OBSERVATION_SCHEMA.names), landing, "b0")
+    query = jobs.start_state(table_stream(spark, OBSERVATION_SCHEMA, landing), out, checkpoint, fixtures.START)
+    query.awaitTermination()
+    assert spark.read.parquet(out).count() == 3 * GROUPS
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) <= GROUPS
+
+
 def test_a_task_holds_a_bounded_number_of_word_sums(monkeypatch):
     monkeypatch.setattr(published, "HELD_SUMS", 50)
     frames = [pd.DataFrame([(f"r{i}", 0, True, "PYTHON", 1, 2, f"w{i} {i}{j} all", None, None, None, None) for j in range(20)],
