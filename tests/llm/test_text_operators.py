@@ -208,6 +208,19 @@ def test_text_scores_equal_a_plain_context_tree_model(spark):
         {i: plain_tree_score(spelled[:5], t) for i, t in enumerate(spelled)}, rel=1e-6)
 
 
+def test_contexts_are_weighted_in_small_groups(spark):
+    """However many contexts end in the same bytes, no task gets more of them than allowed, and costs stay the same."""
+    made = ["".join(rng.choices("abc", k=40)) + "the end" for _ in range(150)]  # made-up texts with few endings
+    grams = np.unique(context_trees.spelled([t.encode() for t in made])[0]).tolist()
+    rows = spark.createDataFrame([(g, i % 4) for i, g in enumerate(grams)], "gram bigint, n bigint")
+    _, deal = context_trees.dealt(rows, context_trees.DEPTH, 60)
+    largest = deal(rows).groupBy(F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))).agg(
+        F.count("*").alias("n"), F.count_distinct("part").alias("parts")).orderBy(F.desc("n")).first()
+    assert largest.n > 240 and largest.parts > 1
+    costs = [{r.gram: r.cost for r in context_trees.gram_costs(rows, most).collect()} for most in (60, 1_000_000)]
+    assert len(costs[0]) == len(grams) and costs[0] == pytest.approx(costs[1], rel=1e-9)
+
+
 def test_text_scores_know_word_order(spark):
     docs = table(spark, ["red fox sat by old oak"] * 20 + ["red fox sat by old oak", "oak old by sat fox red"])
     rows = {r.doc_id: r for r in context_trees.scores(docs.withColumn("training", F.col("doc_id") < 20)).collect()}
