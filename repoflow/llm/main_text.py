@@ -1,8 +1,8 @@
-"""Main text of web pages: structure first, then differencing against the page with the nearest URL.
+"""Main text of web pages by differencing against the page with the nearest URL.
 
-A page with an article or main element is read from that. All others are sorted by host and URL path, so
-neighbours tend to come from one template. The text lines of each are aligned with its nearest neighbour's by
-longest common subsequence, and shared lines, the template's own, are deleted.
+Pages are sorted by host and URL path, so neighbours tend to come from one template. The text lines of each are
+aligned with its nearest neighbour's by longest common subsequence, and shared lines, the template's own, are
+deleted. Lines inside an article or main element stay even so: two articles may share a sentence.
 """
 
 from __future__ import annotations
@@ -47,10 +47,10 @@ BLOCK_PAGES = 256
 
 @dataclass
 class Page:
-    """A page's text lines, its place on the web and the row that it came from."""
-    row: int
+    """A page's place on the web, and its text lines as hashes with their lengths."""
     place: tuple[str, str]
-    lines: list[str]
+    lines: list[int]
+    sizes: list[int]
 
 
 def _marks(names: list[str]) -> set[str]:
@@ -150,12 +150,12 @@ def text_lines(source: str) -> tuple[list[str], list[bool]]:
     return lines, vouched
 
 
-def common_lines(a: list[str], b: list[str]) -> list[bool]:
+def common_lines(a: list, b: list) -> list[bool]:
     """Which lines of ``a`` belong to a longest common subsequence with ``b``.
 
     The table of lengths is kept as one bit row for each line of ``a``.
     """
-    where: dict[str, int] = {}
+    where: dict = {}
     for j, line in enumerate(b):
         where[line] = where.get(line, 0) | 1 << j
     full = (1 << len(b)) - 1
@@ -175,12 +175,14 @@ def common_lines(a: list[str], b: list[str]) -> list[bool]:
     return shared
 
 
-def own_lines(page: Page, neighbour: Page | None) -> list[str]:
-    """The page's lines that its neighbour does not share; all of them if it is a copy."""
-    shared = common_lines(page.lines, neighbour.lines) if neighbour else [False] * len(page.lines)
-    if sum(len(l) for l, s in zip(page.lines, shared) if s) > COPY_SHARE * sum(map(len, page.lines)):
-        return page.lines
-    return [line for line, common in zip(page.lines, shared) if not common]
+def own_lines(page: Page, neighbour: Page | None) -> list[bool] | None:
+    """Which of the page's lines its neighbour does not share; None without a neighbour or if that is a copy."""
+    if not neighbour:
+        return None
+    shared = common_lines(page.lines, neighbour.lines)
+    if sum(size for size, s in zip(page.sizes, shared) if s) > COPY_SHARE * sum(page.sizes):
+        return None
+    return [not s for s in shared]
 
 
 def nearest(page: Page, before: Page | None, after: Page | None) -> Page | None:
@@ -190,51 +192,52 @@ def nearest(page: Page, before: Page | None, after: Page | None) -> Page | None:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's article, or all its lines if it has none; a few pages at a time."""
+    """Each page's lines, and which of them an article holds; a few pages at a time."""
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
-            part, texts, rest = batch.slice(first, 500), [], []
-            for source in part.column(2):
-                lines, vouched = text_lines(source.as_py() or "")
-                article = [line for line, own in zip(lines, vouched) if own]
-                texts.append(None if lines and not article else "\n".join(article))
-                rest.append(lines if texts[-1] is None else None)
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()),
-                                              pa.array(rest, pa.list_(pa.string()))], ["page_id", "url", "text", "lines"])
+            part = batch.slice(first, 500)
+            lines, article = zip(*(text_lines(source.as_py() or "") for source in part.column(3)))
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:3], pa.array(lines, pa.list_(pa.string())), pa.array(article, pa.list_(pa.bool_()))],
+                ["row", "page_id", "url", "lines", "article"])
 
 
 def _differenced(block: pa.Table) -> pa.Table:
-    """The own text of a block's pages; those that only stand at its edges are neighbours."""
+    """Which lines of a block's pages are their own; pages that only stand at its edges are neighbours."""
     block = block.sort_by("__node")
-    pages = [Page(i, (host, path), lines) for i, (host, path, lines) in enumerate(
-        zip(*(block[c].to_pylist() for c in ("host", "path", "lines"))))]
-    inside = [p for p, own in zip(pages, block["inside"].to_pylist()) if own]
-    texts = ["\n".join(own_lines(p, nearest(p, pages[p.row - 1] if p.row else None,
-                                            pages[p.row + 1] if p.row + 1 < len(pages) else None))) for p in inside]
-    kept = block.filter(block["inside"])
-    return pa.table({"page_id": kept["page_id"], "url": kept["url"], "text": pa.array(texts, pa.string())})
+    pages = [Page((host, path), lines, sizes) for host, path, lines, sizes in zip(
+        *(block[c].to_pylist() for c in ("host", "path", "prints", "sizes")))]
+    own = [own_lines(page, nearest(page, before, after)) for before, page, after, inside in zip(
+        [None, *pages], pages, [*pages[1:], None], block["inside"].to_pylist()) if inside]
+    return pa.table({"row": block.filter(block["inside"])["row"], "own": pa.array(own, pa.list_(pa.bool_()))})
 
 
 def extract(pages: DataFrame, url: str = "url", source: str = "html", key: str = "page_id") -> DataFrame:
     """For each page its key, URL, main ``text`` and ``n_chars``.
 
-    Null pages are empty. Pages without a URL are compared with each other, and repeated rows are pages of their own.
-    Pages without an article are numbered over all hosts and differenced in blocks, to which the
-    pages on either side come as neighbours. So a host may have any number of pages, and the result is the
-    same however they are dealt to tasks.
+    Null pages are empty. Pages without a URL are compared with each other, and repeated rows are one page.
+    Pages are numbered over all hosts and differenced in blocks, to which the pages on either side come as
+    neighbours. So a host may have any number of pages, and the result is the same however they are dealt to
+    tasks. Only hashes of lines are sorted; the texts are read again once it is known which lines stay. Where no
+    neighbour tells the template apart, an article is the main text, or all lines if there is none.
     """
-    own = pages.select(F.col(key).cast("bigint").alias("page_id"), F.col(url).alias("url"), F.col(source).alias("html"))
-    read = stored(own.mapInArrow(_read, "page_id bigint, url string, text string, lines array<string>"), "page-lines")
+    rows = pages.select(F.col(key).cast("bigint").alias("page_id"), F.col(url).alias("url"), F.col(source).alias("html"))
+    rows = rows.select(F.xxhash64("page_id", F.isnull("url"), "url", "html").alias("row"), "*")
+    read = rows.mapInArrow(_read, "row bigint, page_id bigint, url string, lines array<string>, article array<boolean>")
     parts = [F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1), F.lit("")).alias("host"),
              F.coalesce(F.regexp_extract("url", r"^(?:(?:[a-zA-Z][\w+.-]*:)?//[^/?#]*)?([^?#]*)", 1), F.lit("")).alias("path")]
-    unclear = read.where("text is null").select("page_id", "url", "lines", *parts, F.lit(0).alias("web"))
-    placed = numbered(unclear, "web", ["host", "path", "page_id", "url", "lines"])
+    prints = read.select("row", "page_id", "url", *parts, F.transform("lines", lambda x: F.xxhash64(x)).alias("prints"),
+                         F.transform("lines", lambda x: F.length(x)).alias("sizes"), F.lit(0).alias("web"))
+    placed = numbered(stored(prints.dropDuplicates(["row"]), "page-prints"), "web", ["host", "path", "page_id", "url", "prints"])
     block = F.floor(F.col("__node") / BLOCK_PAGES)
     beside = F.array_distinct(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: F.floor(
         (F.col("__node") + step) / BLOCK_PAGES)))
     dealt = placed.withColumn("block", F.explode(beside)).withColumn("inside", F.col("block") == block)
-    differenced = dealt.groupBy("block").applyInArrow(_differenced, "page_id bigint, url string, text string")
-    return (read.where("text is not null").select("page_id", "url", "text").union(differenced)
+    differenced = dealt.groupBy("block").applyInArrow(_differenced, "row bigint, own array<boolean>")
+
+    has_article = F.exists("article", lambda x: x)
+    kept = F.filter("lines", lambda _, i: F.get("article", i) | F.coalesce(F.get("own", i), ~has_article))
+    return (read.join(differenced, "row").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("bigint")))
 
 

@@ -33,6 +33,17 @@ def test_lines_shared_with_the_nearest_page_go(spark):
         f"{w} has text of its own, {w * 5}" for w in ["first", "second", "third"]]
 
 
+def test_lines_beside_an_article_are_compared_with_the_nearest_page(spark):
+    page = ("<div>Site name</div><div>Opening of the {0} page</div><article><p>Shared sentence.</p><p>{0} has text of "
+            "its own, {1}</p></article><div>All rights</div>")
+    rows = [(i, f"http://h.x/news/{i}", page.format(w, w * 9)) for i, w in enumerate(["first", "second", "third"])]
+    rows.append((3, "http://alone.x/", page.format("lone", "lone")))
+    found = main_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert [r.text for r in found.orderBy("page_id").collect()] == [
+        f"Opening of the {w} page\nShared sentence.\n{w} has text of its own, {w * 9}" for w in ["first", "second", "third"]
+    ] + ["Shared sentence.\nlone has text of its own, lone"]
+
+
 def test_neighbours_do_not_depend_on_tasks_or_blocks(spark, monkeypatch):
     page = "<div>Site name</div><p>{0} has text of its own, {1}</p><div>All rights {2}</div>"
     rows = [(i, f"http://h{i // 20}.x/news/{i:03d}", page.format(f"w{i}", f"w{i}" * 5, i // 20)) for i in range(60)]
