@@ -14,11 +14,14 @@ from collections.abc import Iterator
 from datetime import datetime
 from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from repoflow.config import BATCH_SECONDS, RECENT_SECONDS
 from repoflow.functions.text import clean_text
@@ -41,22 +44,54 @@ STEP = StructType([StructField("full_name", StringType()), StructField("batch_id
 #: Columns of an observation as state takes it.
 ROW = ["full_name", "batch_id", "seq", "valid", "recent", "language", "pushed", "stars", "description"]
 
+#: Bytes of rows that a task holds before it hands them on by group.
+HELD_BYTES = 16 << 20
 
-def only_decisive(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop rows that can't matter, so that a repository with very many rows sends few of them on.
+
+def decisive(rows: pa.Table) -> np.ndarray:
+    """The places of rows that can matter, so that a repository with very many rows sends few of them on.
 
     Of each repository and batch the first valid row and the earliest recent push decide; one more row of the
     repository stands for a batch without valid rows.
     """
-    key = ["full_name", "batch_id"]
-    for frame in frames:
-        rows = frame.reset_index(drop=True).sort_values("seq", kind="stable")
-        valid = rows[rows["valid"]]
-        recent = valid[valid["recent"]].sort_values("pushed", kind="stable")
-        earliest = recent[recent["pushed"] == recent.groupby(key)["pushed"].transform("min")]
-        keep = (rows.drop_duplicates(key).index.union(valid.drop_duplicates(key).index)
-                .union(earliest.drop_duplicates(key, keep="last").index))
-        yield frame.reset_index(drop=True).loc[keep]
+    order = pc.sort_indices(rows, [("seq", "ascending")])
+    frame = rows.select(["batch_id", "valid", "recent", "pushed"]).take(order).to_pandas()
+    names = rows["full_name"].combine_chunks().dictionary_encode().indices.to_numpy()[order.to_numpy()]
+    frame["step"] = names * (frame["batch_id"].max() + 1) + frame["batch_id"]
+    valid = frame[frame["valid"]]
+    recent = valid[valid["recent"]].sort_values("pushed", kind="stable")
+    earliest = recent[recent["pushed"] == recent.groupby("step")["pushed"].transform("min")]
+    keep = (frame.drop_duplicates("step").index.union(valid.drop_duplicates("step").index)
+            .union(earliest.drop_duplicates("step", keep="last").index))
+    return order.to_numpy()[keep]
+
+
+def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decisive rows as one row for each group, with a list for each column.
+
+    A row costs the keyed operator far more than a place in a list.
+    """
+    def lists(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        places = decisive(rows)
+        groups = rows["group"].to_numpy()[places]
+        order = np.argsort(groups, kind="stable")
+        found, first = np.unique(groups[order], return_index=True)
+        ends = pa.array(np.append(first, len(order)), pa.int32())
+        rows = rows.select(ROW).take(places[order]).combine_chunks()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found), *[pa.ListArray.from_arrays(ends, c.combine_chunks()) for c in rows.columns]], ["group", *ROW])
+
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.nbytes
+        if size > HELD_BYTES:
+            yield lists(held)
+            held, size = [], 0
+    if held:
+        yield lists(held)
 
 
 class KeptRepositories(StatefulProcessor):
@@ -70,8 +105,9 @@ class KeptRepositories(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         found = defaultdict(dict)  # by name and batch: the first valid row and the earliest recent push
+        lists = chain.from_iterable(frame[ROW].itertuples(index=False, name=None) for frame in rows)
         for name, batch, seq, valid, recent, language, pushed, stars, description in chain.from_iterable(
-                frame[ROW].itertuples(index=False, name=None) for frame in rows):
+                zip(*(column.tolist() for column in columns)) for columns in lists):
             head, active = found[name].get(batch, (None, None))
             if valid and (head is None or seq < head[0]):
                 head = seq, (pushed, language, stars, description)
@@ -123,8 +159,10 @@ def repository_steps(rows: DataFrame, start: str | datetime, clean: bool = True,
         F.coalesce("language", F.lit("")).alias("language"), pushed.alias("pushed"),
         F.coalesce("stars", F.lit(0)).alias("stars"),
         (clean_text("description") if clean else F.coalesce("description", F.lit(""))).alias("description"))
-    group = F.pmod(F.xxhash64("full_name"), F.lit(GROUPS)).cast("int")
-    return (typed.mapInPandas(only_decisive, typed.schema).withColumn("group", group).groupBy("group")
+    dealt = typed.withColumn("group", F.pmod(F.xxhash64("full_name"), F.lit(GROUPS)).cast("int"))
+    packed = StructType([StructField("group", IntegerType()),
+                         *[StructField(name, ArrayType(typed.schema[name].dataType)) for name in ROW]])
+    return (dealt.mapInArrow(by_group, packed).groupBy("group")
             .transformWithStateInPandas(KeptRepositories(), STEP, "Append", "None"))
 
 

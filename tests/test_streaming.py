@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from repoflow.operators import activity, metrics, state, words
@@ -14,7 +15,7 @@ from repoflow.plans import word_jobs
 from repoflow.sources import lines as wire
 from repoflow.sources.tables import (DASHBOARD_POST_SCHEMA, FEED_LINE_SCHEMA, OBSERVATION_SCHEMA, SEARCH_PAGE_SCHEMA,
                                      language_config)
-from repoflow.streaming import ingest, jobs, published
+from repoflow.streaming import ingest, jobs, published, repositories
 from repoflow.streaming.published import MostFrequent, Publisher, documents
 from repoflow.streaming.repositories import GROUPS, STEP, current_state, state_history
 from repoflow.streaming.sources import table_stream, text_line_stream
@@ -113,6 +114,23 @@ def test_state_has_few_keys_however_many_repositories(spark, tmp_path):
     assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) <= GROUPS
 
 
+def test_state_takes_one_row_for_each_group_and_loses_no_decisive_row(monkeypatch):
+    # Made-up observations of two repositories: in every batch the first valid row and the earliest push count.
+    rows = pa.table({"full_name": ["a/a", "b/b"] * 60, "batch_id": [i // 40 for i in range(120)], "seq": list(range(120))[::-1],
+                     "valid": [i % 40 < 38 for i in range(120)], "recent": [True] * 120, "language": ["JAVA"] * 120,
+                     "pushed": [i % 7 for i in range(120)], "stars": [1] * 120, "description": [""] * 120,
+                     "group": pa.array([3, 5] * 60, pa.int32())})
+    (packed,) = repositories.by_group(iter(rows.to_batches(max_chunksize=10)))
+    assert packed["group"].to_pylist() == [3, 5]
+    for group, name, seqs in zip([3, 5], ["a/a", "b/b"], packed["seq"].to_pylist()):
+        assert len(seqs) <= 9
+        for batch in range(3):
+            own = [r for r in rows.to_pylist() if (r["group"], r["batch_id"], r["valid"]) == (group, batch, True)]
+            assert {min(r["seq"] for r in own), max((-r["pushed"], r["seq"]) for r in own)[1]} <= set(seqs)
+    monkeypatch.setattr(repositories, "HELD_BYTES", 1)
+    assert len(list(repositories.by_group(iter(rows.to_batches(max_chunksize=10))))) == 12
+
+
 def test_a_task_holds_a_bounded_number_of_word_sums(monkeypatch):
     monkeypatch.setattr(published, "HELD_SUMS", 50)
     frames = [pd.DataFrame([(f"r{i}", 0, True, "PYTHON", 1, 2, f"w{i} {i}{j} all", None, None, None, None) for j in range(20)],
