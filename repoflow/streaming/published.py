@@ -8,7 +8,7 @@ most frequent words; the parts of a language are merged when a micro-batch is wr
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -88,17 +88,18 @@ class LanguageTotals(StatefulProcessor):
 def _deltas(languages: Sequence[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Steps as changes of totals and word counts, summed within each task as far as ``HELD_SUMS`` allows."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals, words = defaultdict(lambda: [0, 0, 0]), defaultdict(int)
+        totals, words = defaultdict(lambda: [0, 0, 0]), defaultdict(Counter)
 
         def summed() -> pd.DataFrame:
             """One row for each batch, language and part."""
             parts = {key: (*sums, [], []) for key, sums in totals.items()}
-            for (batch, language, word), n in words.items():
-                if n:
-                    key = batch, language, zlib.crc32(word.encode()) % PARTS
-                    *_, own, changes = parts.setdefault(key, (0, 0, 0, [], []))
-                    own.append(word)
-                    changes.append(n)
+            for (batch, language), counts in words.items():
+                for word, n in counts.items():
+                    if word and n:
+                        key = batch, language, zlib.crc32(word.encode()) % PARTS
+                        *_, own, changes = parts.setdefault(key, (0, 0, 0, [], []))
+                        own.append(word)
+                        changes.append(n)
             totals.clear()
             words.clear()
             return pd.DataFrame([(*key, *values) for key, values in parts.items()], columns=[
@@ -107,22 +108,26 @@ def _deltas(languages: Sequence[str]) -> Callable[[Iterator[pd.DataFrame]], Iter
         for frame in frames:
             for key in product(frame["batch_id"].unique().tolist(), languages, range(PARTS)):
                 totals[key]  # every part has a result for every batch
-            for step in frame.itertuples(index=False):
-                if step.active_language is not None:
-                    totals[step.batch_id, step.active_language, 0][2] += 1
-                if not step.changed:
-                    continue
-                for sign, language, stars, text in ((1, step.language, step.stars, step.description),
-                                                    (-1, step.old_language, step.old_stars, step.old_description)):
+            active = frame[frame["active_language"].notna()]
+            for key, n in active.groupby(["batch_id", "active_language"]).size().items():
+                totals[*key, 0][2] += n
+            changed = frame[frame["changed"].astype(bool)]
+            for sign, columns in ((1, ["language", "stars", "description"]), (-1, ["old_language", "old_stars", "old_description"])):
+                texts = defaultdict(list)
+                for batch, language, stars, text in zip(changed["batch_id"], *(changed[c] for c in columns)):
                     if language is None:
                         continue
-                    total = totals[step.batch_id, language, 0]
+                    total = totals[batch, language, 0]
                     total[0] += sign
                     total[1] += sign * int(stars)
-                    for word in text.split(" "):
-                        if word:
-                            words[step.batch_id, language, word] += sign
-            if len(totals) + len(words) > HELD_SUMS:
+                    texts[batch, language].append(text)
+                for key, own in texts.items():
+                    found = " ".join(own).split(" ")
+                    if sign > 0:
+                        words[key].update(found)
+                    else:
+                        words[key].subtract(found)
+            if len(totals) + sum(map(len, words.values())) > HELD_SUMS:
                 yield summed()
         yield summed()
     return count
