@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -64,6 +65,22 @@ def test_repeated_passages_go(spark):
     assert all(r.n_chars == len(r.text) and tuple(r[5:]) == SPARE for r in rows.values())
 
 
+def test_repeated_passages_of_fifty_words_go(spark):
+    shared = " ".join(f"w{i:04d}" for i in range(52))  # 311 bytes
+    texts = [(0, words(60) + "1"), (1, "2"), (2, words(60) + "3")]
+    docs = table(spark, [(i, t + shared + t[::-1]) for i, t in texts])
+    assert kept(repeated_bytes.without_repeats(spark, docs, ""), docs) == {i: t + t[::-1] for i, t in texts}
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 9])
+def test_equal_neighbours_are_found_across_batches(size):
+    keys, values = [1, 2, 2, 3, 4, 4, 4, 5, 5], [0, 1, 1, 2, 3, 3, 4, 5, 5]
+    rows = pa.table({"key": keys, "value": values})
+    found = pa.Table.from_batches(repeated_bytes.beside_equals(iter(rows.to_batches(size)), "key", "value"))
+    assert found["key"].to_pylist() == [2, 2, 4, 4, 4, 5, 5]
+    assert found["differ"].to_pylist() == [False, False, False, True, True, False, False]
+
+
 def test_sequences_hold_every_token(spark):
     docs = table(spark, [(0, words(3000)), (1, None), (2, "one"), (2, "one")])
     pieces = packing.training_sequences(spark, docs, "").collect()
