@@ -221,6 +221,20 @@ def test_contexts_are_weighted_in_small_groups(spark):
     assert len(costs[0]) == len(grams) and costs[0] == pytest.approx(costs[1], rel=1e-9)
 
 
+def test_contexts_of_texts_are_packed(spark):
+    """Texts and their contexts take a small part of the room of eight bytes for each context and each count."""
+    made = [" ".join(rng.choices(["red", "fox", "sat", "by", "an", "old", "oak"], k=400)) for _ in range(40)]  # made-up texts
+    blocks = context_trees.text_blocks(table(spark, made).withColumn("training", F.col("doc_id") < 30), "text", "doc_id", "training")
+    deal = context_trees.Dealing(2, 3)
+    sheets = context_trees.block_sheets(blocks, deal).collect()
+    grams = np.concatenate([context_trees.unpacked(r.grams, np.int64) for r in sheets])
+    counts = np.concatenate([context_trees.unpacked(r.counts, np.int64) for r in sheets])
+    all_, n = np.unique(context_trees.spelled([t.encode() + b" \n" for t in made[:30]])[0], return_counts=True)
+    assert counts.sum() == n.sum() and set(grams[counts > 0].tolist()) == set(all_.tolist())
+    assert all((deal.part(context_trees.unpacked(r.grams, np.int64)) == r.part).all() for r in sheets)
+    assert sum(len(r.grams) + len(r.counts) for r in sheets) < 16 * len(grams) / 2
+
+
 def test_text_scores_know_word_order(spark):
     docs = table(spark, ["red fox sat by old oak"] * 20 + ["red fox sat by old oak", "oak old by sat fox red"])
     rows = {r.doc_id: r for r in context_trees.scores(docs.withColumn("training", F.col("doc_id") < 20)).collect()}
